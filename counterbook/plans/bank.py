@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterbook.operators import bank
 from counterbook.plans._io import write_snapshot
-from counterbook.sources.tables import read_table
+from counterbook.session import run_dir
+from counterbook.sources.tables import append_log, read_table, write_version
 
 
 def _t(spark, data_dir, *names):
@@ -103,3 +104,23 @@ SELECT account_no, cust_id, type_id, balance,
        CASE WHEN type_id = 1 AND balance < 1000 THEN 'frozen' ELSE status END AS status, opened_at
 FROM accounts
 """
+
+
+def run_fund_transfers(spark: SparkSession, accounts: DataFrame, requests: DataFrame,
+                       as_of: str) -> dict[str, DataFrame]:
+    """Apply a transfer batch and write the accounts snapshot and the balance audit
+    together. Both results are materialised before anything is written, so a
+    balance overflow fails the batch with nothing written; a run folder counts as
+    complete only once its _COMMITTED marker exists."""
+    changes = bank.transfer_changes(accounts, requests).checkpoint(eager=True)
+    after = bank.apply_transfers(accounts, requests).checkpoint(eager=True)
+    audit = bank.balance_audit(changes, as_of)
+    root = run_dir(spark, "fund_transfers")
+    paths = {
+        "accounts": write_version(after, root, "accounts", 1),
+        "changes": write_version(changes, root, "balance_changes", 1),
+        "transaction_audit": append_log(audit, root, "transaction_audit", "transfers"),
+        "outcomes": write_version(bank.transfer_outcomes(requests), root, "transfer_outcomes", 1),
+    }
+    spark.createDataFrame([(as_of,)], "as_of string").write.parquet(f"{root}/_COMMITTED")
+    return {k: spark.read.parquet(v) for k, v in paths.items()}

@@ -31,6 +31,8 @@ class TableSpec:
     max_length: dict[str, int] = field(default_factory=dict)
     defaults: dict[str, object] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
+    # unique columns whose duplicates the bulk loader rejects, compared in canonical form
+    load_unique: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -134,6 +136,7 @@ PRODUCTS_INV = TableSpec(
      ("reorder_level", "int"), ("max_stock", "int")),
     not_null=("product_id", "sku"),
     unique=("sku",),
+    load_unique=("sku",),
     max_length={"sku": 30, "name": 150, "unit": 20},
     defaults={"stock_qty": 0, "reorder_level": 10, "max_stock": 500},
     foreign_keys=(ForeignKey("cat_id", "inv_categories", "cat_id"),),
