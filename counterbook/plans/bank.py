@@ -106,8 +106,8 @@ FROM accounts
 """
 
 
-def run_fund_transfers(spark: SparkSession, accounts: DataFrame, requests: DataFrame,
-                       as_of: str) -> dict[str, DataFrame]:
+def fund_transfer_paths(spark: SparkSession, accounts: DataFrame, requests: DataFrame,
+                        as_of: str) -> dict[str, str]:
     """Apply a transfer batch and write the accounts snapshot and the balance audit
     together. Both results are materialised before anything is written, so a
     balance overflow fails the batch with nothing written; a run folder counts as
@@ -123,4 +123,10 @@ def run_fund_transfers(spark: SparkSession, accounts: DataFrame, requests: DataF
         "outcomes": write_version(bank.transfer_outcomes(requests), root, "transfer_outcomes", 1),
     }
     spark.createDataFrame([(as_of,)], "as_of string").write.parquet(f"{root}/_COMMITTED")
+    return paths
+
+
+def run_fund_transfers(spark: SparkSession, accounts: DataFrame, requests: DataFrame,
+                       as_of: str) -> dict[str, DataFrame]:
+    paths = fund_transfer_paths(spark, accounts, requests, as_of)
     return {k: spark.read.parquet(v) for k, v in paths.items()}

@@ -78,9 +78,10 @@ def purge_stale_drafts_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     return _purge(spark, data_dir)[1]
 
 
-def run_fulfilment(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def fulfilment_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Fulfil every pending sales order and write products_inv, sales_orders,
-    stock_movements and reorder_log from one result, in a new run folder."""
+    stock_movements, reorder_log and the stock change set from one result, in a new
+    run folder; returns the written paths."""
     p, o, i = _t(spark, data_dir, "products_inv", "sales_orders", "so_items")
     f = inv.fulfil_pending_orders(p, o, i, AS_OF)
     root = run_dir(spark, "fulfil_pending_orders")
@@ -92,7 +93,11 @@ def run_fulfilment(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "stock_movements": append_log(f.movements, root, "stock_movements", "fulfilment"),
         "reorder_log": append_log(f.alerts, root, "reorder_log", "fulfilment"),
     }
-    return {k: spark.read.parquet(v) for k, v in out.items()}
+    return out
+
+
+def run_fulfilment(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {k: spark.read.parquet(v) for k, v in fulfilment_paths(spark, data_dir).items()}
 
 
 def fulfilment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
