@@ -120,6 +120,11 @@ def fulfilment_reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fulfilment(spark, data_dir)["reorder_log"].orderBy("reorder_id")
 
 
+def fulfilment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stock deduction of the fulfilment run, in processing order."""
+    return run_fulfilment(spark, data_dir)["changes"].orderBy("seq")
+
+
 def reorder_list_after_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.reorder_list(run_fulfilment(spark, data_dir)["products_inv"])
 
