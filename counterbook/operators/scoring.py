@@ -49,7 +49,7 @@ def loan_features(loans: DataFrame, customers: DataFrame, accounts: DataFrame,
                     *[F.col(c).cast("double").alias(c) for c in NUMERIC]))
 
 
-def _pipeline() -> Pipeline:
+def _model_stages() -> Pipeline:
     imputed = [f"{c}_i" for c in NUMERIC]
     return Pipeline(stages=[
         Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
@@ -64,7 +64,7 @@ def _pipeline() -> Pipeline:
 def fit_default_model(features: DataFrame):
     labelled = (features.filter(F.col("status").isin("defaulted", "closed"))
                 .withColumn("label", (F.col("status") == "defaulted").cast("double")))
-    return _pipeline().fit(labelled)
+    return _model_stages().fit(labelled)
 
 
 def score_active_loans(features: DataFrame, model) -> DataFrame:

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries."""
+"""SQL fragments shared by the SQL statements of query results."""
 
 
 def pct_2dp(num: str, den: str) -> str:
