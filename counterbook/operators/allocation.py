@@ -12,9 +12,12 @@ starts as one:
 2. After the first request that does not fit, stock can only fall unless a
    negative or unknown quantity follows. In that case every later request larger
    than the remaining stock is rejected outright, in parallel.
-3. The rest (usually a handful of rows per product) is folded in sequence order by
-   a streaming pass over rows hash-partitioned by product and sorted by sequence.
-   The pass keeps one running stock value per partition, never a whole group.
+3. While some product still has many rows left, steps 1 and 2 are repeated on
+   what is left, in parallel rounds; each round accepts at least one row of every
+   product it touches and lowers its remaining stock.
+4. The rest is folded in sequence order by a streaming pass over rows
+   hash-partitioned by product and sorted by sequence. The pass keeps one running
+   stock value per partition, never a whole group.
 """
 
 from __future__ import annotations
@@ -30,13 +33,15 @@ from counterbook.operators.numbering import with_running_totals
 
 
 def allocate_in_sequence(requests: DataFrame, stock: DataFrame, key: str, seq: str, qty: str,
-                         stock_col: str, chunk_rows: int = 1 << 16) -> DataFrame:
+                         stock_col: str, chunk_rows: int = 1 << 16, hot_rows: int = 100_000,
+                         max_rounds: int = 16) -> DataFrame:
     """Decide every request in ``seq`` order against the stock of its ``key``.
 
     ``requests`` holds ``key`` (known to ``stock``), ``seq`` (unique, dense order),
     ``qty`` and any other columns, which are kept. ``stock`` holds one row per key.
     Adds ``accepted``, ``stock_before`` and ``stock_after`` (bigint; NULL for a
-    rejected request or unknown stock).
+    rejected request or unknown stock). Parallel rounds run on the residue while a
+    product has more than ``hot_rows`` rows left (at most ``max_rounds`` times).
     """
     r = requests.join(stock.select(F.col(key), F.col(stock_col).cast("bigint").alias("_s0")), key)
     q = F.col(qty).cast("bigint")
@@ -72,13 +77,46 @@ def allocate_in_sequence(requests: DataFrame, stock: DataFrame, key: str, seq: s
                .withColumn("accepted", F.lit(False))
                .withColumn("stock_before", F.lit(None).cast("bigint"))
                .withColumn("stock_after", F.lit(None).cast("bigint")))
-    # Case 4: the residue, folded in order.
+    # Case 4: the residue. While one product still has many rows left, repeat the
+    # prefix step on the monotone residue in parallel; fold what remains in order.
     residue = rest.filter(~(monotone & (q > F.col("_r0"))))
+    cols = requests.columns + ["accepted", "stock_before", "stock_after"]
+    decided = unknown.select(cols).unionByName(prefix.select(cols)).unionByName(too_big.select(cols))
+    for _ in range(max_rounds):
+        largest = residue.filter(monotone).groupBy(key).count().agg(F.max("count")).first()[0]
+        if not largest or largest <= hot_rows:
+            break
+        done, residue = _prefix_round(residue, key, seq, q, cols, chunk_rows)
+        decided = decided.unionByName(done)
     folded = _fold(residue, key, seq, qty)
+    return decided.unionByName(folded.select(cols))
 
-    cols = requests.columns + ["accepted", "stock_before", "stock_after"]
-    return (unknown.select(cols).unionByName(prefix.select(cols))
-            .unionByName(too_big.select(cols)).unionByName(folded.select(cols)))
+
+def _prefix_round(residue: DataFrame, key: str, seq: str, q, cols, chunk_rows: int):
+    """One parallel step on residue rows of products whose quantities are all known
+    and non-negative: accept the prefix that fits the stock left, reject everything
+    larger than what then remains, and return (decided rows, new residue). Each
+    round accepts at least one row of every product it touches. The new residue is
+    checkpointed to cut the lineage between rounds."""
+    monotone = F.col("_any_irregular") == 0
+    work = residue.filter(monotone).drop("_demand", "_irregular")
+    work = with_running_totals(work, {"_demand": q}, [key], seq, chunk_rows)
+    fits = F.col("_demand") <= F.col("_r0")
+    accepted = (work.filter(fits).withColumn("accepted", F.lit(True))
+                .withColumn("stock_before", F.col("_r0") - F.col("_demand") + q)
+                .withColumn("stock_after", F.col("_r0") - F.col("_demand")))
+    used = work.filter(fits).groupBy(key).agg(F.max("_demand").alias("_more"))
+    left = (work.filter(~fits).join(used, key, "left")
+            .withColumn("_r0", F.col("_r0") - F.coalesce(F.col("_more"), F.lit(0))).drop("_more"))
+    rejected = (left.filter(q > F.col("_r0")).withColumn("accepted", F.lit(False))
+                .withColumn("stock_before", F.lit(None).cast("bigint"))
+                .withColumn("stock_after", F.lit(None).cast("bigint")))
+    new_residue = (left.filter(q <= F.col("_r0"))
+                   .unionByName(residue.filter(~monotone).drop("_demand", "_irregular")
+                                .withColumn("_demand", F.lit(None).cast("bigint")), allowMissingColumns=True)
+                   .checkpoint(eager=True))
+    done = accepted.select(cols).unionByName(rejected.select(cols)).checkpoint(eager=True)
+    return done, new_residue
 
 
 _FOLD_SCHEMA = StructType([

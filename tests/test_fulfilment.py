@@ -66,14 +66,17 @@ def test_random_batches(spark):
     _check(spark, products, orders, items)
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 3, 1 << 16])
-def test_allocation_independent_of_chunking(spark, chunk_rows):
-    rnd = random.Random(chunk_rows)
-    stock = {k: rnd.choice([None, -1, 0, 15, 40]) for k in range(5)}
-    reqs = [(seq, rnd.randint(0, 4), rnd.choice([None, -2, 0, 1, 3, 7, 12])) for seq in range(1, 200)]
+@pytest.mark.parametrize("chunk_rows,hot_rows", [(1, 100_000), (3, 100_000), (1 << 16, 100_000), (5, 2), (1 << 16, 0)])
+def test_allocation_independent_of_chunking_and_rounds(spark, chunk_rows, hot_rows):
+    rnd = random.Random(chunk_rows + hot_rows)
+    stock = {k: rnd.choice([None, -1, 0, 15, 40, 300]) for k in range(6)}
+    # product 5 is hot and has only known, non-negative quantities
+    reqs = [(seq, k, rnd.choice([1, 2, 3, 7, 12, 30]) if k == 5 else rnd.choice([None, -2, 0, 1, 3, 7, 12]))
+            for seq in range(1, 400) for k in [5 if seq % 3 else rnd.randint(0, 4)]]
     df = allocate_in_sequence(
         spark.createDataFrame(reqs, "seq long, k long, q long"),
-        spark.createDataFrame(list(stock.items()), "k long, s long"), "k", "seq", "q", "s", chunk_rows)
+        spark.createDataFrame(list(stock.items()), "k long, s long"), "k", "seq", "q", "s", chunk_rows,
+        hot_rows=hot_rows)
     want, _ = allocate(stock, reqs)
     got = {r.seq: (r.accepted, r.stock_before, r.stock_after) for r in df.collect()}
     assert got == want
