@@ -79,7 +79,7 @@ def allocate_in_sequence(requests: DataFrame, stock: DataFrame, key: str, seq: s
                .withColumn("stock_after", F.lit(None).cast("bigint")))
     # Case 4: the residue. While one product still has many rows left, repeat the
     # prefix step on the monotone residue in parallel; fold what remains in order.
-    residue = rest.filter(~(monotone & (q > F.col("_r0"))))
+    residue = rest.filter(~(monotone & (q > F.col("_r0")))).checkpoint(eager=True)
     cols = requests.columns + ["accepted", "stock_before", "stock_after"]
     decided = unknown.select(cols).unionByName(prefix.select(cols)).unionByName(too_big.select(cols))
     for _ in range(max_rounds):
