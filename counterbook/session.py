@@ -13,13 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; raises if none is configured."""
+    """The shared folder named by the session; without one, a folder in its warehouse,
+    which every executor can reach too."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_jobs"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
