@@ -23,9 +23,9 @@ _WORD_ENDS = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 def with_anchors(df: DataFrame, text: str, name: str, kmer: int = KMER) -> DataFrame:
     """Add the array ``name`` of anchors (``at``: the place of its first word, ``hash``).
 
-    A text with fewer words than a k-mer has one anchor, made of all of them."""
-    hashes = f"_{name}_words"
-    h = F.col(hashes)
+    A text without any k-mer that qualifies has one anchor, made of all its words."""
+    hashes, chosen_places = f"_{name}_words", f"_{name}_places"
+    h, places = F.col(hashes), F.col(chosen_places)
 
     def chosen(i: Column) -> Column:
         inner = F.least(*[F.get(h, i + j) for j in range(1, kmer - 1)])
@@ -34,10 +34,11 @@ def with_anchors(df: DataFrame, text: str, name: str, kmer: int = KMER) -> DataF
     def anchor(i: Column) -> Column:
         return F.struct(i.alias("at"), F.xxhash64(*[F.get(h, i + j) for j in range(kmer)]).alias("hash"))
 
-    places = F.filter(F.sequence(F.lit(0), F.size(h) - kmer), chosen)
-    short = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("hash")))
+    every = F.when(F.size(h) >= kmer, F.sequence(F.lit(0), F.size(h) - kmer)).otherwise(F.array().cast("array<int>"))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("hash")))
     return (df.withColumn(hashes, F.transform(F.split(text, _WORD_ENDS), lambda w: F.xxhash64(w)))
-            .withColumn(name, F.when(F.size(h) < kmer, short).otherwise(F.transform(places, anchor))).drop(hashes))
+            .withColumn(chosen_places, F.filter(every, chosen))
+            .withColumn(name, F.when(F.size(places) == 0, whole).otherwise(F.transform(places, anchor))).drop(hashes, chosen_places))
 
 
 def sketch(anchors: str, kept: int = KEPT) -> Column:
@@ -76,12 +77,11 @@ def with_next(docs: DataFrame, columns: list[str], rows_each: int = 500) -> Data
         F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest")),
         F.struct(((F.col("_range") + 1) % n).alias("range"), F.lit(1).alias("guest"))
     )).otherwise(F.array(F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest"))))
-    order = Window.partitionBy("_place.range").orderBy("_place.guest", F.desc("_key"), "_tie")
     spread = (docs.withColumn("_key", key).withColumn("_tie", F.xxhash64("text")).withColumn("_range", below)
-              .withColumn("_place", F.explode(places)).drop("_range"))
-    for c in columns:
-        spread = spread.withColumn(f"next_{c}", F.lead(c).over(order))
-    return spread.where("_place.guest = 0").drop("_key", "_tie", "_place")
+              .select("*", F.explode(places).alias("_place")).withColumns({"_range": F.col("_place.range"), "_guest": F.col("_place.guest")}))
+    order = Window.partitionBy("_range").orderBy("_guest", F.desc("_key"), "_tie")
+    return (spread.select(*docs.columns, "_guest", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+            .where("_guest = 0").drop("_guest"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
