@@ -7,7 +7,7 @@ import numpy as np
 
 def _joined(*columns: np.ndarray) -> np.ndarray:
     """Integers that are ordered as the rows of the columns are."""
-    out = columns[0]
+    out = columns[0].astype(np.int64)
     for column in columns[1:]:
         size = int(column.max(initial=0)) + 1
         if (int(out.max(initial=0)) + 1) * size >= 1 << 63:
@@ -21,18 +21,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
-    t = np.concatenate([text.astype(np.int64), np.zeros(3, np.int64)])
+    small = np.int32 if n < 1 << 30 else np.int64  # half the memory to look ranks up in
+    t = np.concatenate([text.astype(small), np.zeros(3, small)])
     # The cover: all places but every third. If n % 3 == 1 an empty suffix joins them, so
     # that those of the first kind end in a smaller triple than any other.
     ones = np.arange(1, n + (n % 3 == 1), 3)
     sample = np.concatenate([ones, np.arange(2, n, 3)])
     triples = _joined(t[sample], t[sample + 1], t[sample + 2])
     order = np.argsort(triples)
-    names = np.empty(len(sample), np.int64)
+    names = np.empty(len(sample), small)
     names[order] = np.cumsum(np.diff(triples[order], prepend=-1) != 0)
     if names.max() < len(sample):
         order = suffix_array(names)
-    rank = np.zeros(n + 3, np.int64)
+    rank = np.zeros(n + 3, small)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
     covered = sample[order]
     covered = covered[covered < n]

@@ -114,6 +114,13 @@ class Bundle:
         return runs, which, found, owner
 
 
+def _among(some: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``some`` are in ``known``, which is sorted and may be much longer."""
+    if not len(known):
+        return np.zeros(len(some), bool)
+    return known[np.minimum(np.searchsorted(known, some), len(known) - 1)] == some
+
+
 def _part(anchor: np.ndarray, parts: int) -> np.ndarray:
     return ((anchor * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
 
@@ -122,7 +129,7 @@ def first_owners(passages: list[bytes], owners: np.ndarray, length: int) -> list
     """For each string of ``length`` bytes in each passage, the least owner of an equal one."""
     sizes = np.fromiter(map(len, passages), np.int64, len(passages)) + 1
     data = np.frombuffer(b"\0".join([*passages, b"\0" * 8]), np.uint8)
-    text = data[:sizes.sum()].astype(np.int64) + 2
+    text = data[:sizes.sum()].astype(np.int32) + 2
     text[np.cumsum(sizes) - 1] = 1
     counts = sizes - length
     places = ranges(np.cumsum(sizes) - sizes, counts)
@@ -145,7 +152,7 @@ def first_owners(passages: list[bytes], owners: np.ndarray, length: int) -> list
     return np.split(least[places], np.cumsum(counts)[:-1])
 
 
-def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 << 20, part_bytes: int = 3 << 20,
+def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 << 20, part_bytes: int = 1 << 20,
                     as_text: bool = False) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes (24 or more) which also
     starts in a document with a smaller ``doc_id``.
@@ -187,7 +194,7 @@ def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 <<
         each = [_unpack(blob, np.uint64)[0] for blob in part["blob"]]
         every = np.sort(np.concatenate(each))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        mine = [np.unique(a[np.isin(a, repeated)]) for a in each]
+        mine = [np.unique(a[_among(a, repeated)]) for a in each]
         return pd.DataFrame({"bundle": part["bundle"], "blob": [_pack(a) for a in mine], "size": [len(a) for a in mine]})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
