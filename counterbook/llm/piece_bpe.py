@@ -10,8 +10,8 @@ would survive merging is the answer. Reading the table backwards gives the ids.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from counterbook.llm.common import map_batches, texts
+from counterbook.llm.common import map_batches, ranges, texts
 from counterbook.llm.wordtable import WordTable
 
 SPACE = "▁"
@@ -45,11 +45,18 @@ class PieceModel:
         self.outputs = [b"" if model.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
         for byte, i in self.byte_ids.items():
             self.outputs[i] = bytes([byte])
-        self.fits = lru_cache(1 << 20)(self._fits)
-        self.automaton = ahocorasick.Automaton()
+        self.output_bytes = np.frombuffer(b"".join(self.outputs), np.uint8)
+        self.output_ends = np.cumsum([len(o) for o in self.outputs])
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every piece that merging can reach, by where it ends."""
+        self.fits = lru_cache(1 << 18)(self._fits)
+        automaton = ahocorasick.Automaton()
         for piece in self.merges():
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
+            automaton.add_word(piece, piece)
+        automaton.make_automaton()
+        return automaton
 
     def merges(self) -> list[str]:
         """Pieces that merging can reach; each remembers the two parts of its last merge."""
@@ -97,10 +104,13 @@ class PieceModel:
                 limit, right = made_right + 0.5, b[0]
 
     def encode_word(self, word: str) -> list[int]:
-        """Ids of a text that has spaces only at its beginning."""
+        """Ids of one of the ``words``."""
+        if word[0] != SPACE:
+            word = SPACE + word
         last: list[str] = ["", *word]  # a character outside the vocabulary stands alone
-        done, fits = 0, self.fits
-        for end, piece in self.automaton.iter(word):
+        matches, done = self.automaton.iter(word), 0
+        fits = self.fits
+        for end, piece in matches:
             if end >= done:
                 begin = end + 1 - len(piece)
                 if not begin or fits(last[begin], piece):
@@ -117,21 +127,23 @@ class PieceModel:
         return out[::-1]
 
     def words(self, text: str) -> Sequence[str]:
-        """The text as the model sees it, cut before each run of spaces."""
+        """The text as the model sees it, cut before each run of spaces; a single space
+        before a word is left out."""
         if not text:
             return ()
-        text = SPACE + text.replace(" ", SPACE)
-        if SPACE * 2 in text or text[-1] == SPACE:
-            return _WORDS.findall(text)
-        return [SPACE + w for w in text[1:].split(SPACE)]
+        if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
+            return _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        return text.split(" ")
 
     def encode(self, text: str) -> list[int]:
         return [i for w in self.words(text) for i in self.encode_word(w)]
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """Text of the ids; bytes that form no character become U+FFFD."""
-        outputs = self.outputs
-        return b"".join([outputs[i] for i in ids]).decode(errors="replace").removeprefix(" ")
+        last = np.asarray(ids, np.int64)
+        ends = self.output_ends[last]
+        sizes = ends - np.where(last, self.output_ends[last - 1], 0)
+        return self.output_bytes[ranges(ends - sizes, sizes)].tobytes().decode(errors="replace").removeprefix(" ")
 
 
 _models: dict[str, tuple[PieceModel, WordTable]] = {}
@@ -161,7 +173,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         model, _ = piece_model(model_path)
         lists = batch.column("ids")
-        flat, ends = lists.flatten().to_pylist(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         text = [model.decode(flat[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], names=[*batch.schema.names, "text"])
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids array<int>, text string")

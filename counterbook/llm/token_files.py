@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterbook.llm.common import stored, texts
+from counterbook.llm.common import small_batches, stored, texts
 from counterbook.llm.wordtable import token_ids
 from counterbook.session import default_partitions, run_dir
 
@@ -100,7 +100,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 1, folder: str |
         part, path = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.ids.zst"
 
         def documents() -> Iterator[tuple[int, bytes]]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 ids, counts = token_ids(tokenizer, batch.column("text").to_pylist(), end_id)
                 raw, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
                 for key, end, n in zip(batch.column("doc_id").to_pylist(), ends, counts.tolist()):

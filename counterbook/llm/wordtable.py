@@ -24,7 +24,7 @@ class WordTable(dict):
     depend on what it holds.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_chars: int = 24_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_chars: int = 12_000_000):
         super().__init__()
         self._encode, self._max_chars = encode, max_chars
         self._reset()
@@ -33,7 +33,7 @@ class WordTable(dict):
         self.clear()
         self._new: list[str] = []
         self._chars = 0
-        self._ids, self._starts = array("I"), array("Q", [0])
+        self._ids, self._starts = array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
@@ -52,9 +52,9 @@ class WordTable(dict):
             self._ids.extend(ids)
             self._starts.append(len(self._ids))
         self._new = []
-        starts = np.array(self._starts, np.int64)
+        starts = np.frombuffer(self._starts, np.int64)
         lengths = np.diff(starts)
-        flat = np.array(self._ids, np.uint32)
+        flat = np.frombuffer(self._ids, np.uint32)
         counts = np.array([lengths[r].sum() for r in rows], np.int64)
         every = np.concatenate(rows) if rows else np.zeros(0, np.int64)
         return flat[ranges(starts[every], lengths[every])], counts
