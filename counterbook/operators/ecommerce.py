@@ -180,7 +180,8 @@ class Placement:
     decided: DataFrame    # every request with its outcome
     outcomes: DataFrame   # seq, customer_id, product_id, quantity, order_id, message
     products: DataFrame   # next products snapshot
-    new_orders: DataFrame  # created orders with their single line
+    new_orders: DataFrame  # created orders
+    new_items: DataFrame   # and their order lines, one each
     changes: DataFrame    # seq, product_id, old_stock, new_stock per success
     stock_audit: DataFrame
 
@@ -225,12 +226,12 @@ def place_orders(requests: DataFrame, customers: DataFrame, products: DataFrame,
                      .select(*products.columns))
     new_orders = placed.select(
         "order_id", "customer_id", _ts(as_of).alias("order_date"), F.lit("confirmed").alias("status"),
-        (F.col("price") * F.col("quantity")).cast(PRICE).alias("total_amount"),
-        "product_id", "quantity", F.col("price").alias("unit_price"))
+        (F.col("price") * F.col("quantity")).cast(PRICE).alias("total_amount"))
+    new_items = placed.select("order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
     changes = decided.filter("accepted").select(
         "seq", "product_id", F.col("stock_before").cast("int").alias("old_stock"),
         F.col("stock_after").cast("int").alias("new_stock"))
-    return Placement(decided, outcomes, next_products, new_orders, changes, stock_audit(changes, as_of))
+    return Placement(decided, outcomes, next_products, new_orders, new_items, changes, stock_audit(changes, as_of))
 
 
 def stock_audit(changes: DataFrame, as_of: str) -> DataFrame:

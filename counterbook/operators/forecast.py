@@ -6,6 +6,7 @@ first sale to the last complete month before ``as_of``, months without sales
 counting as zero. The zero months are never materialised: sums over the month
 index are closed-form, and only months with sales contribute to the sums of
 units, so the fit is one aggregation per product with no densifying join.
+Products without any sales are forecast to sell nothing.
 """
 
 from __future__ import annotations
@@ -44,4 +45,5 @@ def demand_forecast(products: DataFrame, so_items: DataFrame, sales_orders: Data
                      F.when(F.col("_last.m") == target - 1, F.col("_last.y")).otherwise(F.lit(0.0))
                      .alias("last_month_units"),
                      slope.alias("trend_per_month"), forecast.alias("forecast_units"))
-    return products.select("product_id", "sku", "name").join(out, "product_id")
+    zero = {c: 0 for c in out.columns if c != "product_id"}  # a product without history
+    return products.select("product_id", "sku", "name").join(out, "product_id", "left").fillna(zero)

@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterbook.session import default_partitions
 
-def write_ledger_by_month(transactions: DataFrame, path: str, files_per_month: int = 8) -> None:
+
+def write_ledger_by_month(transactions: DataFrame, path: str, files: int | None = None) -> None:
     """Folders per 'yyyy-MM' month of txn_date (rows without a date in the default
-    folder); inside a month, accounts are hashed into a few files and each file is
-    sorted by account and date, so one account's rows sit together."""
-    month = F.date_format("txn_date", "yyyy-MM")
-    bucket = F.pmod(F.xxhash64("account_no"), F.lit(files_per_month))
-    (transactions.withColumn("txn_month", month)
-     .repartition("txn_month", bucket)
-     .sortWithinPartitions("txn_month", "account_no", "txn_date")
+    folder). Rows are cut into ranges of month, account and date, so one account's rows
+    sit together, and an account with very many rows in a month fills several files.
+    ``files`` is the number of ranges, by default the session's shuffle partitions."""
+    order = [F.col(c).asc_nulls_first() for c in ("txn_month", "account_no", "txn_date", "txn_id")]
+    (transactions.withColumn("txn_month", F.date_format("txn_date", "yyyy-MM"))
+     .repartitionByRange(files or default_partitions(transactions.sparkSession), *order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("txn_month").parquet(path))
 
 
@@ -29,9 +30,8 @@ def read_ledger_by_month(spark, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns, "txn_month")
 
 
-def write_clustered(df: DataFrame, path: str, key: str, files: int) -> None:
-    """Range-partition by ``key`` and sort inside each file: every file covers a
-    disjoint key range, so a lookup of one key reads one file's row groups."""
-    (df.repartitionByRange(files, F.col(key).asc_nulls_first())
-     .sortWithinPartitions(F.col(key).asc_nulls_first())
-     .write.mode("errorifexists").parquet(path))
+def write_clustered(df: DataFrame, path: str, key: str, files: int, then: str | None = None) -> None:
+    """Range-partition by ``key`` and sort inside each file, so a lookup of one key reads
+    few row groups. Rows of one key are cut further by ``then``, if given."""
+    order = [F.col(c).asc_nulls_first() for c in (key, then) if c]
+    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)

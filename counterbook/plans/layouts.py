@@ -21,8 +21,8 @@ def lines_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return so_items read back."""
     root = run_dir(spark, "lines_layout")
     n = default_partitions(spark)
-    layout.write_clustered(read_table(spark, data_dir, "so_items"), f"{root}/so_items", "product_id", n)
-    layout.write_clustered(read_table(spark, data_dir, "po_items"), f"{root}/po_items", "product_id", n)
+    layout.write_clustered(read_table(spark, data_dir, "so_items"), f"{root}/so_items", "product_id", n, "so_item_id")
+    layout.write_clustered(read_table(spark, data_dir, "po_items"), f"{root}/po_items", "product_id", n, "po_item_id")
     layout.write_clustered(read_table(spark, data_dir, "products_inv"), f"{root}/products_inv", "cat_id", n)
     return spark.read.parquet(f"{root}/so_items").select(*SO_ITEMS.column_names)
 

@@ -58,5 +58,5 @@ def reorder_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "reorder_alert_stream")
     schema = spark.read.parquet(changes).schema
     audits.run_audit_stream(spark, changes, schema, audits.reorder_rule, "2027-01-01 00:00:00",
-                            f"{root}/reorder_log", f"{root}/_checkpoint", max_files_per_trigger=1)
+                            f"{root}/reorder_log", f"{root}/_checkpoint")
     return audits.read_audit_log(spark, f"{root}/reorder_log", ["seq"], "reorder_id").orderBy("reorder_id")
