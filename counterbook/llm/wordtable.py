@@ -24,7 +24,7 @@ class WordTable(dict):
     depend on what it holds.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_chars: int = 12_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_chars: int = 16_000_000):
         super().__init__()
         self._encode, self._max_chars = encode, max_chars
         self._reset()
@@ -64,7 +64,7 @@ _tables: dict[str, WordTable] = {}
 
 
 def tokenizer_table(path: str) -> WordTable:
-    """The worker's table for a ``tokenizers`` file whose pre-tokenizer drops white space."""
+    """The worker's table for a ``tokenizers`` file that lower-cases and drops white space."""
     if path not in _tables:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         from tokenizers import Tokenizer
@@ -80,9 +80,15 @@ def tokenizer_table(path: str) -> WordTable:
     return _tables[path]
 
 
+def _folded(text: str) -> str:
+    """A-Z as a-z, as the tokenizer would make them: fewer different words to encode. Texts
+    that may hold special tokens stay as they are, since those know upper case."""
+    return text if "<|" in text else text.encode(errors="replace").lower().decode()
+
+
 def token_ids(path: str, texts: Sequence[str], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each text, followed by ``end_id`` if given: one array, and the counts."""
-    ids, counts = tokenizer_table(path).ids(t.split(" ") for t in texts)
+    ids, counts = tokenizer_table(path).ids(_folded(t).split(" ") for t in texts)
     if end_id is None:
         return ids, counts
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1

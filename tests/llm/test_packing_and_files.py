@@ -13,7 +13,7 @@ from counterbook.llm.token_files import read_file, read_tokens, write_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts with odd spaces, scripts and marks; one is longer than a sequence.
-TEXTS = [None, "", " ", "It's  2  o'clock.", "é ́x <|endoftext|> a<|startoftext|>b", "漢字 かな", "one two " * 6000, "a\nb\tc  d",
+TEXTS = [None, "", " ", "It's  2  o'clock.", "é ́x <|endoftext|> a<|startoftext|>b", "漢字 かな", "İI\u0307 E\u0301 ΑΣ Σ <|ENDOFTEXT|> IT'S", "one two " * 6000, "a\nb\tc  d",
          "It's  2  o'clock."] + [f"word{i} and {'more ' * (i * 37 % 900)}" for i in range(120)]
 
 
