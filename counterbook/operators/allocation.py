@@ -1,164 +1,136 @@
-"""Sequential stock allocation, computed in parallel where the order allows it.
+"""Sequential stock allocation, computed block by block in parallel.
 
 Requests for one product are taken in sequence order. A request is accepted when
 the remaining stock covers it (or when stock or quantity is unknown), and then
 reduces the stock; a rejected request uses nothing. With stock 10, requests of
-7, 5 and 3 are accepted, rejected and accepted. This is not a prefix sum, but it
-starts as one:
-
-1. While every quantity so far is non-negative and their running total fits the
-   stock, every request is accepted. That prefix is found with chunked running
-   totals, so a product with a third of all requests is still spread over tasks.
-2. After the first request that does not fit, stock can only fall unless a
-   negative or unknown quantity follows. In that case every later request larger
-   than the remaining stock is rejected outright, in parallel.
-3. While some product still has many rows left, steps 1 and 2 are repeated on
-   what is left, in parallel rounds; each round accepts at least one row of every
-   product it touches and lowers its remaining stock.
-4. The rest is folded in sequence order by a streaming pass over rows
-   hash-partitioned by product and sorted by sequence. The pass keeps one running
-   stock value per partition, never a whole group.
+7, 5 and 3 are accepted, rejected and accepted.
+
+Each product's requests are cut into blocks of a bounded number of rows. All blocks
+are decided at once, each from an assumed opening stock: what the blocks before it
+would leave if they accepted everything. The decisions of a block hold for a whole
+range of opening stocks, which its rows show: no accepted request may stop fitting and
+no rejected one start to. Once the earlier blocks are known, so is the true opening
+stock; only blocks that it puts outside their range are decided again. Every pass
+settles at least one more block of each product, and usually all of them, as a
+depleted stock soon leaves the same requests open wherever it started from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from counterbook.operators.numbering import with_running_totals
+from counterbook.session import default_partitions, shared_dir
+
+_DECISION = [StructField("accepted", BooleanType()), StructField("stock_before", LongType()),
+             StructField("stock_after", LongType())]
 
 
 def allocate_in_sequence(requests: DataFrame, stock: DataFrame, key: str, seq: str, qty: str,
-                         stock_col: str, chunk_rows: int = 1 << 16, hot_rows: int = 100_000,
-                         max_rounds: int = 16) -> DataFrame:
+                         stock_col: str, block_rows: int = 1 << 16) -> DataFrame:
     """Decide every request in ``seq`` order against the stock of its ``key``.
 
-    ``requests`` holds ``key`` (known to ``stock``), ``seq`` (unique, dense order),
-    ``qty`` and any other columns, which are kept. ``stock`` holds one row per key.
-    Adds ``accepted``, ``stock_before`` and ``stock_after`` (bigint; NULL for a
-    rejected request or unknown stock). Parallel rounds run on the residue while a
-    product has more than ``hot_rows`` rows left (at most ``max_rounds`` times).
+    ``requests`` holds ``key``, ``seq`` (unique, dense order), ``qty`` and any other
+    columns, which are kept. ``stock`` holds one row per key; its other columns are added
+    to the key's requests. Adds ``known`` (whether ``stock`` has the key), ``accepted``,
+    ``stock_before`` and ``stock_after`` (bigint; NULL for a rejected request or unknown
+    stock). Requests for a key that ``stock`` lacks are rejected.
     """
-    r = requests.join(stock.select(F.col(key), F.col(stock_col).cast("bigint").alias("_s0")), key)
+    shared_dir(requests.sparkSession)
+    carried = [c for c in stock.columns if c not in (key, stock_col)]
     q = F.col(qty).cast("bigint")
-    irregular = q.isNull() | (q < 0)
-    r = with_running_totals(
-        r, {"_demand": q, "_irregular": irregular.cast("bigint")}, [key], seq, chunk_rows)
-    s0 = F.col("_s0")
-    clean = s0.isNotNull() & (F.col("_irregular") == 0) & (F.col("_demand") <= s0)
-    r = r.withColumn("_clean", clean)
-
-    # Case 1: unknown starting stock. Every request passes and stock stays unknown.
-    unknown = (r.filter(s0.isNull())
-               .withColumn("accepted", F.lit(True))
-               .withColumn("stock_before", F.lit(None).cast("bigint"))
-               .withColumn("stock_after", F.lit(None).cast("bigint")))
-    # Case 2: the accepted prefix.
-    prefix = (r.filter(F.col("_clean"))
-              .withColumn("accepted", F.lit(True))
-              .withColumn("stock_before", s0 - F.col("_demand") + q)
-              .withColumn("stock_after", s0 - F.col("_demand")))
-
-    # Stock left after the prefix, and whether anything irregular follows it.
-    state = (r.filter(s0.isNotNull())
-             .groupBy(key)
-             .agg(F.max(F.when(F.col("_clean"), F.col("_demand"))).alias("_used"),
-                  F.max("_irregular").alias("_any_irregular")))
-    rest = (r.filter(s0.isNotNull() & ~F.col("_clean"))
-            .join(state, key)
-            .withColumn("_r0", s0 - F.coalesce(F.col("_used"), F.lit(0))))
-    monotone = F.col("_any_irregular") == 0
-    # Case 3: stock only falls from here, so anything above what is left never fits.
-    too_big = (rest.filter(monotone & (q > F.col("_r0")))
-               .withColumn("accepted", F.lit(False))
-               .withColumn("stock_before", F.lit(None).cast("bigint"))
-               .withColumn("stock_after", F.lit(None).cast("bigint")))
-    # Case 4: the residue. While one product still has many rows left, repeat the
-    # prefix step on the monotone residue in parallel; fold what remains in order.
-    residue = rest.filter(~(monotone & (q > F.col("_r0")))).checkpoint(eager=True)
-    cols = requests.columns + ["accepted", "stock_before", "stock_after"]
-    decided = unknown.select(cols).unionByName(prefix.select(cols)).unionByName(too_big.select(cols))
-    for _ in range(max_rounds):
-        largest = residue.filter(monotone).groupBy(key).count().agg(F.max("count")).first()[0]
-        if not largest or largest <= hot_rows:
+    rows = requests.withColumn("_q", q).withColumn("_chunk", F.floor(F.col(seq) / block_rows))
+
+    # Chunks cut the common sequence; consecutive chunks of a key make up its blocks. Stock
+    # is joined to these sums, so that no request is ever shuffled by its key alone.
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (rows.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.sum("_q").alias("_sum"))
+              .join(stock.withColumn("_s0", F.col(stock_col).cast("bigint")).drop(stock_col), key)
+              .withColumn("_block", F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / block_rows))
+              .withColumn("_open", _plausible(F.col("_s0") - F.coalesce(F.sum("_sum").over(earlier), F.lit(0))))
+              .withColumn("_open", F.first("_open").over(Window.partitionBy(key, "_block").orderBy("_chunk")))
+              .select(key, "_chunk", "_block", "_s0", "_open", *carried, F.lit(True).alias("known")))
+    rows = rows.join(chunks, [key, "_chunk"], "left").drop("_chunk")
+    unknown_key = F.col("known").isNull()
+    refused = (rows.where(unknown_key).withColumn("known", F.lit(False)).withColumn("accepted", F.lit(False))
+               .withColumn("stock_before", F.lit(None).cast("bigint")).withColumn("stock_after", F.lit(None).cast("bigint")))
+
+    decided = _decide(rows.where(~unknown_key), key, seq).checkpoint(eager=True)
+    while True:
+        openings = _openings(decided, key).checkpoint(eager=True)
+        wrong = openings.where(~F.col("_holds")).select(key, "_block", F.col("_true").alias("_new"))
+        if wrong.isEmpty():
             break
-        done, residue = _prefix_round(residue, key, seq, q, cols, chunk_rows)
-        decided = decided.unionByName(done)
-    folded = _fold(residue, key, seq, qty)
-    return decided.unionByName(folded.select(cols))
-
-
-def _prefix_round(residue: DataFrame, key: str, seq: str, q, cols, chunk_rows: int):
-    """One parallel step on residue rows of products whose quantities are all known
-    and non-negative: accept the prefix that fits the stock left, reject everything
-    larger than what then remains, and return (decided rows, new residue). Each
-    round accepts at least one row of every product it touches. The new residue is
-    checkpointed to cut the lineage between rounds."""
-    monotone = F.col("_any_irregular") == 0
-    work = residue.filter(monotone).drop("_demand", "_irregular")
-    work = with_running_totals(work, {"_demand": q}, [key], seq, chunk_rows)
-    fits = F.col("_demand") <= F.col("_r0")
-    accepted = (work.filter(fits).withColumn("accepted", F.lit(True))
-                .withColumn("stock_before", F.col("_r0") - F.col("_demand") + q)
-                .withColumn("stock_after", F.col("_r0") - F.col("_demand")))
-    used = work.filter(fits).groupBy(key).agg(F.max("_demand").alias("_more"))
-    left = (work.filter(~fits).join(used, key, "left")
-            .withColumn("_r0", F.col("_r0") - F.coalesce(F.col("_more"), F.lit(0))).drop("_more"))
-    rejected = (left.filter(q > F.col("_r0")).withColumn("accepted", F.lit(False))
-                .withColumn("stock_before", F.lit(None).cast("bigint"))
-                .withColumn("stock_after", F.lit(None).cast("bigint")))
-    new_residue = (left.filter(q <= F.col("_r0"))
-                   .unionByName(residue.filter(~monotone).drop("_demand", "_irregular")
-                                .withColumn("_demand", F.lit(None).cast("bigint")), allowMissingColumns=True)
-                   .checkpoint(eager=True))
-    done = accepted.select(cols).unionByName(rejected.select(cols)).checkpoint(eager=True)
-    return done, new_residue
-
-
-_FOLD_SCHEMA = StructType([
-    StructField("_k", LongType()), StructField("_seq", LongType()), StructField("accepted", BooleanType()),
-    StructField("stock_before", LongType()), StructField("stock_after", LongType()),
-])
-
-
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows arrive sorted by (key, seq); carry the remaining stock of the current key."""
-    current_key = None
-    stock = None
-    for pdf in batches:
-        keys = pdf["_k"].tolist()
-        seqs = pdf["_seq"].tolist()
-        qtys = pdf["_q"].tolist()
-        starts = pdf["_r0"].tolist()
-        acc, before, after = [], [], []
-        for k, q, s in zip(keys, qtys, starts):
-            if k != current_key:
-                current_key, stock = k, (None if pd.isna(s) else int(s))
-            q = None if pd.isna(q) else int(q)
-            if stock is None or q is None or stock >= q:
-                acc.append(True)
-                before.append(stock)
-                stock = None if stock is None or q is None else stock - q
-                after.append(stock)
-            else:
-                acc.append(False)
-                before.append(None)
-                after.append(None)
-        yield pd.DataFrame({
-            "_k": keys, "_seq": seqs, "accepted": acc,
-            "stock_before": pd.array(before, dtype="Int64"), "stock_after": pd.array(after, dtype="Int64"),
-        })
-
-
-def _fold(residue: DataFrame, key: str, seq: str, qty: str) -> DataFrame:
-    spark = residue.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    slim = residue.select(F.col(key).cast("bigint").alias("_k"), F.col(seq).cast("bigint").alias("_seq"),
-                          F.col(qty).cast("bigint").alias("_q"), F.col("_r0").cast("bigint").alias("_r0"))
-    decided = (slim.repartition(n, "_k").sortWithinPartitions("_k", "_seq")
-               .mapInPandas(_fold_partition, _FOLD_SCHEMA))
-    return (residue.join(decided.withColumnRenamed("_k", key).withColumnRenamed("_seq", seq), [key, seq]))
+        tagged = decided.join(wrong.withColumn("_again", F.lit(True)), [key, "_block"], "left")
+        again = (tagged.where("_again").withColumn("_open", F.col("_new"))
+                 .drop("_new", "_again", "accepted", "stock_before", "stock_after", "_left"))
+        decided = (tagged.where(F.col("_again").isNull()).drop("_new", "_again")
+                   .unionByName(_decide(again, key, seq)).checkpoint(eager=True))
+
+    # A block's decisions may have been made from another opening stock in its range.
+    shift = F.col("_true") - F.col("_open")
+    settled = (decided.join(openings.select(key, "_block", "_true"), [key, "_block"])
+               .withColumn("stock_before", F.col("stock_before") + shift)
+               .withColumn("stock_after", F.col("stock_after") + shift)
+               .withColumn("accepted", F.col("accepted") | F.col("_true").isNull()))
+    columns = [*requests.columns, *carried, "known", "accepted", "stock_before", "stock_after"]
+    return settled.select(columns).unionByName(refused.select(columns))
+
+
+def _plausible(opening: Column) -> Column:
+    """Stock never falls below zero, or below where it started if that is less."""
+    return F.when(opening.isNotNull(), F.greatest(opening, F.least(F.col("_s0"), F.lit(0))))
+
+
+def _openings(decided: DataFrame, key: str) -> DataFrame:
+    """Per block, the opening stock that the earlier blocks leave (``_true``; NULL once it is
+    unknown) and whether the block's decisions hold for it. It is exact up to the first
+    block whose decisions don't hold, and an estimate after that."""
+    accepted, before, q = F.col("accepted"), F.col("stock_before"), F.col("_q")
+    blocks = decided.groupBy(key, "_block").agg(
+        F.first("_s0").alias("_s0"), F.first("_open").alias("_open"),
+        F.sum(F.when(accepted, q)).alias("_used"), F.max(q.isNull()).alias("_loses_track"),
+        F.min(F.when(accepted, before - q)).alias("_fall"),
+        F.min(F.when(~accepted, q - F.col("_left"))).alias("_rise"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    true = F.when(~F.coalesce(F.max("_loses_track").over(earlier), F.lit(False)),
+                  _plausible(F.col("_s0") - F.coalesce(F.sum("_used").over(earlier), F.lit(0))))
+    moved = F.col("_true") - F.col("_open")
+    holds = (F.col("_true").isNull()
+             | (F.coalesce(moved >= -F.col("_fall"), F.lit(True)) & F.coalesce(moved < F.col("_rise"), F.lit(True))
+                & F.col("_open").isNotNull()))
+    return blocks.withColumn("_true", true).select(key, "_block", "_true", holds.alias("_holds"))
+
+
+def _decide(rows: DataFrame, key: str, seq: str) -> DataFrame:
+    """Decide each block's rows in order from its ``_open`` stock. A task reads sorted
+    rows and keeps one running stock, never a whole block. ``_left`` is the stock that a
+    rejected request met."""
+    names = rows.columns
+    at_key, at_block, at_q, at_open = (names.index(c) for c in (key, "_block", "_q", "_open"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, stock = None, None
+        for batch in batches:
+            out = []
+            for k, b, q, opening in zip(*(batch.column(i).to_pylist() for i in (at_key, at_block, at_q, at_open))):
+                if (k, b) != current:
+                    current, stock = (k, b), opening
+                if stock is None or q is None or stock >= q:
+                    left = None if stock is None or q is None else stock - q
+                    out.append((True, stock, left, None))
+                    stock = left
+                else:
+                    out.append((False, None, None, stock))
+            kinds = (pa.bool_(), pa.int64(), pa.int64(), pa.int64())
+            added = [pa.array(c, t) for c, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added],
+                                             names=[*names, "accepted", "stock_before", "stock_after", "_left"])
+
+    schema = StructType([*rows.schema.fields, *_DECISION, StructField("_left", LongType())])
+    return (rows.repartition(default_partitions(rows.sparkSession), key, "_block")
+            .sortWithinPartitions(key, "_block", seq).mapInArrow(run, schema))

@@ -194,26 +194,17 @@ def place_orders(requests: DataFrame, customers: DataFrame, products: DataFrame,
     unknown product or unknown stock is not found; stock below the quantity is not
     enough. Failures change nothing. The k-th success becomes order max(order_id) + k.
     """
-    r = (requests
-         .join(customers.select("customer_id").distinct().withColumn("_cust", F.lit(True)), "customer_id", "left")
-         .join(products.select("product_id", "price", "stock_qty").withColumn("_prod", F.lit(True)),
-               "product_id", "left"))
+    r = requests.join(customers.select("customer_id").distinct().withColumn("_cust", F.lit(True)), "customer_id", "left")
     invalid = F.col("_cust").isNull() | F.col("quantity").isNull()
-    missing = F.col("_prod").isNull() | F.col("stock_qty").isNull()
-    failed = (r.filter(invalid | missing)
-              .withColumn("message", F.when(invalid, F.lit("ERROR: Invalid request"))
-                          .otherwise(F.lit("ERROR: Product not found")))
-              .withColumn("accepted", F.lit(False))
-              .withColumn("stock_before", F.lit(None).cast("bigint"))
-              .withColumn("stock_after", F.lit(None).cast("bigint")))
-    eligible = r.filter(~(invalid | missing)).drop("stock_qty")
-    decided = allocate_in_sequence(eligible, products.select("product_id", "stock_qty"),
-                                   "product_id", "seq", "quantity", "stock_qty")
-    decided = decided.withColumn("message", F.when(F.col("accepted"), F.lit("SUCCESS: Order placed"))
-                                 .otherwise(F.lit("ERROR: Not enough stock")))
-    cols = ["seq", "customer_id", "product_id", "quantity", "price", "accepted", "stock_before", "stock_after",
-            "message"]
-    decided = decided.select(cols).unionByName(failed.select(cols)).checkpoint(eager=True)
+    failed = r.filter(invalid).withColumn("accepted", F.lit(False)).withColumn("message", F.lit("ERROR: Invalid request"))
+    stocked = products.filter(F.col("stock_qty").isNotNull()).select("product_id", "stock_qty", "price")
+    decided = (allocate_in_sequence(r.filter(~invalid), stocked, "product_id", "seq", "quantity", "stock_qty")
+               .withColumn("message", F.when(F.col("accepted"), F.lit("SUCCESS: Order placed"))
+                           .when(F.col("known"), F.lit("ERROR: Not enough stock"))
+                           .otherwise(F.lit("ERROR: Product not found"))))
+    decided = (decided.unionByName(failed, allowMissingColumns=True)
+               .select("seq", "customer_id", "product_id", "quantity", "price", "accepted", "stock_before",
+                       "stock_after", "message").checkpoint(eager=True))
 
     base = orders.select(F.coalesce(F.max("order_id"), F.lit(0)).cast("bigint")).scalar()
     placed = with_row_number(decided.filter("accepted"), ["seq"], "order_id", start=base + 1)

@@ -228,14 +228,8 @@ def fulfil_pending_orders(products: DataFrame, sales_orders: DataFrame, so_items
     pending = sales_orders.filter(canon("status") == "pending").select("so_id")
     lines = so_items.join(pending, "so_id", "left_semi").select("so_item_id", "so_id", "product_id", "quantity")
     lines = with_row_number(lines, ["so_id", "so_item_id"], "seq")
-    stock = products.select("product_id", "stock_qty")
-    known = lines.join(stock.select("product_id"), "product_id", "left_semi")
-    decided = allocate_in_sequence(known, stock, "product_id", "seq", "quantity", "stock_qty")
-    missing = (lines.join(stock.select("product_id"), "product_id", "left_anti")
-               .withColumn("accepted", F.lit(False))
-               .withColumn("stock_before", F.lit(None).cast("bigint"))
-               .withColumn("stock_after", F.lit(None).cast("bigint")))
-    decided = decided.unionByName(missing).checkpoint(eager=True)
+    stock = products.select("product_id", "stock_qty", "reorder_level")
+    decided = allocate_in_sequence(lines, stock, "product_id", "seq", "quantity", "stock_qty").checkpoint(eager=True)
 
     accepted = decided.filter("accepted")
     taken = accepted.groupBy("product_id").agg(
@@ -251,8 +245,7 @@ def fulfil_pending_orders(products: DataFrame, sales_orders: DataFrame, so_items
         F.col("so_id").alias("reference_id"), _ts(as_of).alias("moved_at"),
         F.concat(F.lit("SO #"), F.col("so_id").cast("string")).alias("notes"))
 
-    levels = products.select("product_id", "reorder_level")
-    changes = accepted.join(levels, "product_id").select(
+    changes = accepted.select(
         "seq", "product_id", F.col("stock_before").cast("int").alias("old_stock"),
         F.col("stock_after").cast("int").alias("new_stock"),
         F.col("reorder_level").alias("old_level"), F.col("reorder_level").alias("new_level"))

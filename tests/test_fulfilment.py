@@ -66,20 +66,21 @@ def test_random_batches(spark):
     _check(spark, products, orders, items)
 
 
-@pytest.mark.parametrize("chunk_rows,hot_rows", [(1, 100_000), (3, 100_000), (1 << 16, 100_000), (5, 2), (1 << 16, 0)])
-def test_allocation_independent_of_chunking_and_rounds(spark, chunk_rows, hot_rows):
-    rnd = random.Random(chunk_rows + hot_rows)
-    stock = {k: rnd.choice([None, -1, 0, 15, 40, 300]) for k in range(6)}
-    # product 5 is hot and has only known, non-negative quantities
-    reqs = [(seq, k, rnd.choice([1, 2, 3, 7, 12, 30]) if k == 5 else rnd.choice([None, -2, 0, 1, 3, 7, 12]))
-            for seq in range(1, 400) for k in [5 if seq % 3 else rnd.randint(0, 4)]]
+@pytest.mark.parametrize("block_rows", [1, 7, 60, 1 << 16])
+def test_allocation_does_not_depend_on_blocks(spark, block_rows):
+    rnd = random.Random(block_rows)
+    stock = {0: None, 1: -1, 2: 0, 3: 15, 4: 40, 5: 300, 6: 200}
+    # products 5 and 6 are hot: both are restocked now and then, and 6 has an unknown quantity late on
+    reqs = [(seq, k, rnd.choice([-20, 0, 1, 2, 3, 7, 12, 30]) if k > 4 else rnd.choice([None, -2, 0, 1, 3, 7, 12]))
+            for seq in range(1, 400) for k in [rnd.choice([5, 6]) if seq % 3 else rnd.randint(0, 4)]]
+    reqs.append((400, 6, None))
+    reqs += [(seq, 6, 1000) for seq in range(401, 410)]
     df = allocate_in_sequence(
-        spark.createDataFrame(reqs, "seq long, k long, q long"),
-        spark.createDataFrame(list(stock.items()), "k long, s long"), "k", "seq", "q", "s", chunk_rows,
-        hot_rows=hot_rows)
+        spark.createDataFrame(reqs + [(410, 77, 1), (411, None, 1)], "seq long, k long, q long"),
+        spark.createDataFrame(list(stock.items()), "k long, s long"), "k", "seq", "q", "s", block_rows)
     want, _ = allocate(stock, reqs)
     got = {r.seq: (r.accepted, r.stock_before, r.stock_after) for r in df.collect()}
-    assert got == want
+    assert got == want | {410: (False, None, None), 411: (False, None, None)}  # no such products
 
 
 def test_fulfilment_on_tables(spark, data_root):
