@@ -22,6 +22,13 @@ def transactions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.clean_ledger(spark, root)
 
 
+def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows that ingestion kept out of the clean table, each with its reason."""
+    root = run_dir(spark, "ledger_ingest")
+    ledger.ingest_ledger(spark, _glob(data_dir, "transactions"), root, f"{root}/_checkpoint")
+    return ledger.quarantined_ledger(spark, root)
+
+
 def cash_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "cash_flow_stream")
     ledger.cash_flow_stream(spark, _glob(data_dir, "transactions"), root, f"{root}/_checkpoint")
@@ -42,6 +49,15 @@ FROM d WHERE txn_id IN (SELECT txn_id FROM k) AND amount IS NOT NULL AND txn_dat
   AND lower(rtrim(type)) IN ('deposit', 'withdrawal', 'transfer_in', 'transfer_out', 'interest')
 """
 
+LEDGER_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM transactions),
+r AS (SELECT *, CASE WHEN count(*) OVER (PARTITION BY txn_id) > 1 THEN 'conflict' WHEN amount IS NULL THEN 'amount'
+                     WHEN txn_date IS NULL THEN 'txn_date'
+                     WHEN coalesce(lower(rtrim(type)), '') NOT IN
+                          ('deposit', 'withdrawal', 'transfer_in', 'transfer_out', 'interest') THEN 'type' END AS reason FROM d)
+SELECT txn_id, account_no, type, amount, balance_after, description, txn_date, reason FROM r WHERE reason IS NOT NULL
+"""
+
 PRODUCT_REVENUE_STREAM_SQL = """
 SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS revenue

@@ -5,6 +5,8 @@ Both read the ledger as it arrives, in file order, with its declared schema.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -32,48 +34,46 @@ def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 def ingest_ledger(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """Run the ingestion stream until the available input is consumed.
+    """Run the ingestion stream until the available input is consumed, then write the
+    clean and the quarantine table anew.
 
-    State per txn_id is two rows: the least and greatest version seen. Exact copies
-    leave both unchanged; a second distinct version makes them differ, which keeps
-    the txn_id out for good, whichever version came first. Each micro-batch writes
-    the current verdict of every txn_id it touched; the clean table is the latest
-    verdict per txn_id (upsert on read), the quarantine the rest.
+    State per txn_id is the set of its distinct versions, so exact copies change nothing
+    and a second version keeps the txn_id out for good, whichever came first. Both tables
+    are parts of one write: a reader never sees a txn_id in both, or in neither.
     """
-    stream = read_ledger_stream(spark, source, max_files_per_trigger)
-    versions = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    state = stream.groupBy("txn_id").agg(F.min(versions).alias("lo"), F.max(versions).alias("hi"))
-    verdicts = BatchLog(f"{out_root}/verdicts")
-
-    def write_verdicts(batch: DataFrame, batch_id: int) -> None:
-        lo = {c: F.col(f"lo.{c}") for c in VALUE_COLUMNS}
-        valid = (lo["amount"].isNotNull() & lo["txn_date"].isNotNull()
-                 & canon(lo["type"]).isin(list(TRANSACTION_TYPES)))
-        reason = (F.when(~F.col("lo").eqNullSafe(F.col("hi")), F.lit("conflicting versions"))
-                  .when(~F.coalesce(valid, F.lit(False)), F.lit("invalid row")))
-        verdicts.write(batch.select("txn_id", *[lo[c].alias(c) for c in VALUE_COLUMNS],
-                                    F.col("hi").alias("other_version"), reason.alias("reason")), batch_id)
-
+    versions = F.collect_set(F.struct(*VALUE_COLUMNS)).alias("versions")
+    state = read_ledger_stream(spark, source, max_files_per_trigger).groupBy("txn_id").agg(versions)
+    log = BatchLog(f"{out_root}/versions")
     q = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(write_verdicts).trigger(availableNow=True).start())
+         .foreachBatch(lambda df, batch_id: log.write(df, batch_id)).trigger(availableNow=True).start())
     run_to_end(q)
 
+    seen = log.read(spark)
+    last = seen.agg(F.max("batch_id")).first()[0]
+    rows = (latest_by_key(seen, ["txn_id"], ["versions"])
+            .select("txn_id", (F.size("versions") > 1).alias("_conflict"), F.inline("versions")))
+    reason = (F.when(F.col("_conflict"), "conflict").when(F.col("amount").isNull(), "amount")
+              .when(F.col("txn_date").isNull(), "txn_date")
+              .when(~F.coalesce(canon("type").isin(list(TRANSACTION_TYPES)), F.lit(False)), "type"))
+    (rows.select(*TRANSACTIONS.column_names, reason.alias("reason"))
+     .withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+     .write.partitionBy("part").parquet(f"{out_root}/tables/version={last or 0:012d}-{uuid.uuid4().hex}"))
+
 
-def _verdicts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = BatchLog(f"{out_root}/verdicts").read(spark)
-    return latest_by_key(log, ["txn_id"], VALUE_COLUMNS + ["other_version", "reason"])
+def _latest_tables(spark: SparkSession, out_root: str) -> DataFrame:
+    tables = spark.read.option("basePath", f"{out_root}/tables").parquet(f"{out_root}/tables/version=*")
+    return tables.where(F.col("version") == F.lit(tables.agg(F.max("version")).first()[0]))
 
 
 def clean_ledger(spark: SparkSession, out_root: str) -> DataFrame:
     """The clean transactions table: one valid row per txn_id, type canonical."""
-    v = _verdicts(spark, out_root).filter(F.col("reason").isNull())
-    return v.select("txn_id", "account_no", canon("type").alias("type"), "amount", "balance_after",
-                    "description", "txn_date")
+    clean = _latest_tables(spark, out_root).where("part = 'clean'").withColumn("type", canon("type"))
+    return clean.select(*TRANSACTIONS.column_names)
 
 
 def quarantined_ledger(spark: SparkSession, out_root: str) -> DataFrame:
-    """Kept-out txn_ids with the reason and the versions seen."""
-    return _verdicts(spark, out_root).filter(F.col("reason").isNotNull())
+    """Every distinct row that was kept out, as delivered, with the reason."""
+    return _latest_tables(spark, out_root).where("part = 'quarantine'").select(*TRANSACTIONS.column_names, "reason")
 
 
 # ---------------------------------------------------------------- monthly cash flow
@@ -87,10 +87,12 @@ def cash_flow_stream(spark: SparkSession, source: str, out_root: str, checkpoint
     """Maintain per-account monthly cash flow as the ledger streams in.
 
     Exact copies are dropped by streaming deduplication, so a copy arriving in a
-    later batch adds nothing. No watermark is set: a row counts in its own month
+    later batch adds nothing; its state keeps a 32-byte digest per row. No watermark is set: a row counts in its own month
     however late it arrives. Updated groups are written per batch.
     """
-    rows = read_ledger_stream(spark, source, max_files_per_trigger).dropDuplicates(TRANSACTIONS.column_names)
+    as_text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in TRANSACTIONS.column_names]))
+    rows = (read_ledger_stream(spark, source, max_files_per_trigger)
+            .withColumn("_row", F.unhex(F.sha2(as_text, 256))).dropDuplicates(["_row"]))
     credit, debit = _typed(CREDIT_TYPES), _typed(DEBIT_TYPES)
     amount = F.col("amount")
     agg = (rows.groupBy("account_no", F.date_format("txn_date", "yyyy-MM").alias("month"))

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer, survive a restart and never count twice."""
 
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -43,7 +45,26 @@ def test_ingest_equals_batch_and_resumes(spark, data_root):
             .withColumn("type", F.lower(F.rtrim("type"))).select(*TRANSACTIONS.column_names))
     _same(got, want)
     kept_out = ledger.quarantined_ledger(spark, f"{work}/out")
-    assert kept_out.count() + got.count() == d.select("txn_id").distinct().count()
+    assert kept_out.count() + got.count() == d.count()
+    assert not kept_out.join(got, "txn_id", "left_semi").count()
+
+
+def test_every_version_of_a_conflicting_row_is_quarantined(spark):
+    # made-up ledger rows: T1 arrives in three versions over two runs, T2 twice unchanged
+    work = tempfile.mkdtemp(prefix="versions-")
+    schema = TRANSACTIONS.schema
+
+    def arrive(*rows):
+        found = [(t, "A", kind, Decimal(amount), None, None, datetime(2025, 1, 1)) for t, kind, amount in rows]
+        _stage(spark.createDataFrame(found, schema), f"{work}/in", 1)
+        ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+
+    arrive(("T1", "deposit", 1), ("T2", "Deposit ", 5), ("T3", "gift", 7))
+    assert {r.txn_id for r in ledger.clean_ledger(spark, f"{work}/out").collect()} == {"T1", "T2"}
+    arrive(("T1", "deposit", 2), ("T1", "deposit", 3), ("T2", "Deposit ", 5))
+    assert [(r.txn_id, r.type) for r in ledger.clean_ledger(spark, f"{work}/out").collect()] == [("T2", "deposit")]
+    kept_out = {(r.txn_id, int(r.amount), r.reason) for r in ledger.quarantined_ledger(spark, f"{work}/out").collect()}
+    assert kept_out == {("T1", 1, "conflict"), ("T1", 2, "conflict"), ("T1", 3, "conflict"), ("T3", 7, "type")}
 
 
 def test_cash_flow_stream_equals_batch(spark, data_root):
