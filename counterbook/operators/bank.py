@@ -123,10 +123,6 @@ def freeze_low_balance(accounts: DataFrame, below: int = 1000, savings_type: int
 
 # ---------------------------------------------------------------- fund transfers
 
-class BalanceOverflow(ArithmeticError):
-    pass
-
-
 def _checked_balance(c: Column) -> Column:
     """Cast to decimal(12,2), failing the whole job if the value does not fit."""
     limit = F.lit(10 ** 10).cast(MONEY)
@@ -151,9 +147,9 @@ def transfer_changes(accounts: DataFrame, requests: DataFrame) -> DataFrame:
                  (-F.col("amount")).cast(MONEY).alias("delta")),
         F.struct(F.lit(2).alias("leg"), F.col("to_account").alias("account_no"),
                  F.col("amount").cast(MONEY).alias("delta")))).alias("l")).select("seq", "l.*")
-    known = legs.join(accounts.select("account_no", F.col("balance").alias("_b0")), "account_no")
-    known = known.withColumn("_ord", F.col("seq") * 2 + F.col("leg"))
-    run = with_running_totals(known, {"_moved": F.col("delta")}, ["account_no"], "_ord")
+    run = with_running_totals(legs.withColumn("_ord", F.col("seq") * 2 + F.col("leg")), {"_moved": F.col("delta")},
+                              ["account_no"], "_ord",
+                              facts=accounts.select("account_no", F.col("balance").alias("_b0")))
     new = (F.col("_b0") + F.col("_moved")).cast(MONEY)
     old = (new - F.col("delta")).cast(MONEY)
     return run.select("seq", "leg", "account_no", _checked_balance(old).alias("old_balance"),

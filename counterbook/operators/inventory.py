@@ -32,12 +32,12 @@ def product_profitability(products: DataFrame, categories: DataFrame, so_items:
     prod = (products.select("product_id", "sku", "name", "cat_id", "cost_price")
             .join(categories.select("cat_id", F.col("name").alias("category")), "cat_id"))
     q, price, cost = F.col("quantity"), F.col("unit_price"), F.col("cost_price")
-    per = (lines.join(prod, "product_id")
-           .groupBy("product_id", "sku", "name", "category")
-           .agg(F.sum(q).cast("bigint").alias("units_sold"),
-                F.sum(q * cost).cast(MONEY).alias("total_cost"),
-                F.sum(q * price).cast(MONEY).alias("total_revenue"),
-                F.sum(q * (price - cost)).cast(MONEY).alias("gross_profit")))
+    sold = lines.groupBy("product_id").agg(
+        F.sum(q).cast("bigint").alias("units_sold"), F.sum(q * price).cast(MONEY).alias("total_revenue"),
+        F.sum(F.when(price.isNotNull(), q)).alias("_priced_units"))
+    per = (sold.join(prod, "product_id")
+           .withColumn("total_cost", (F.col("units_sold") * cost).cast(MONEY))
+           .withColumn("gross_profit", (F.col("total_revenue") - F.col("_priced_units") * cost).cast(MONEY)))
     return (per.select("sku", "name", "category", "units_sold", "total_cost", "total_revenue", "gross_profit",
                        percent_2dp("gross_profit", "total_revenue").alias("margin_pct"))
             .orderBy(F.col("gross_profit").desc_nulls_last()))
@@ -123,8 +123,8 @@ def abc_classes(products: DataFrame, so_items: DataFrame, a: str = "0.80", b: st
     """Pareto classes by cumulative revenue share, with the running total computed in
     parallel (global row number, then chunked running sums)."""
     lines = so_items.select("product_id", (F.col("quantity") * F.col("unit_price")).alias("_v"))
-    rev = (lines.join(products.select("product_id"), "product_id")
-           .groupBy("product_id").agg(F.sum("_v").cast(MONEY).alias("revenue")))
+    rev = (lines.groupBy("product_id").agg(F.sum("_v").cast(MONEY).alias("revenue"))
+           .join(products.select("product_id"), "product_id"))
     total = rev.select(F.sum("revenue")).scalar()
     ranked = with_row_number(rev, [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()], "_rank")
     ranked = with_running_totals(ranked, {"_cum": F.col("revenue")}, [], "_rank")
@@ -196,6 +196,43 @@ def purge_stale_drafts(purchase_orders: DataFrame, po_items: DataFrame, as_of: s
     return keep, blocked
 
 
+# ---------------------------------------------------------------- restocking
+
+def raise_purchase_orders(products: DataFrame, suppliers: DataFrame, purchase_orders: DataFrame, po_items: DataFrame,
+                          as_of: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Draft purchase orders for products at or below a positive reorder level.
+
+    Three times the level is ordered from the supplier of the product's latest priced line
+    on a sent or received order, at that line's cost. Returns the new orders, one per
+    supplier, their lines, and the products that no supplier is known for. Ids continue
+    past the largest in use; units already on order are not deducted.
+    """
+    short = (products.filter((F.col("stock_qty") <= F.col("reorder_level")) & (F.col("reorder_level") > 0))
+             .select("product_id", (F.col("reorder_level") * 3).alias("quantity")))
+    placed = (purchase_orders.filter(canon("status").isin("sent", "received")).select("po_id", "supplier_id", "order_date")
+              .join(suppliers.select("supplier_id"), "supplier_id", "left_semi"))
+    source = (po_items.filter(F.col("unit_cost").isNotNull()).join(short, "product_id", "left_semi").join(placed, "po_id")
+              .groupBy("product_id")
+              .agg(F.max_by(F.struct("supplier_id", "unit_cost"), F.struct("order_date", "po_item_id")).alias("_s")))
+    wanted = (short.join(source, "product_id", "left")
+              .select("product_id", "quantity", "_s.supplier_id", "_s.unit_cost").checkpoint(eager=True))
+    supplied = wanted.filter(F.col("supplier_id").isNotNull())
+
+    def after(table: DataFrame, key: str) -> Column:
+        return table.select(F.coalesce(F.max(key), F.lit(0)) + 1).scalar()
+
+    order_ids = with_row_number(supplied.select("supplier_id").distinct(), ["supplier_id"], "po_id",
+                                start=after(purchase_orders, "po_id"))
+    lines = (with_row_number(supplied, ["supplier_id", "product_id"], "po_item_id", start=after(po_items, "po_item_id"))
+             .join(order_ids, "supplier_id")
+             .select("po_item_id", "po_id", "supplier_id", "product_id", "quantity", "unit_cost"))
+    total = F.sum(F.col("quantity") * F.col("unit_cost")).cast(DecimalType(12, 2))
+    orders = lines.groupBy("po_id", "supplier_id").agg(total.alias("total_value")).select(
+        "po_id", "supplier_id", _ts(as_of).alias("order_date"), F.lit(None).cast("date").alias("expected_date"),
+        F.lit("draft").alias("status"), "total_value")
+    return orders, lines, wanted.filter(F.col("supplier_id").isNull()).select("product_id", "quantity")
+
+
 # ---------------------------------------------------------------- fulfilment
 
 # A shortage note is at least this long ('LOW STOCK: product_id=' + one digit + ' '),

@@ -51,13 +51,17 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "r
 
 
 def with_running_totals(df: DataFrame, values: dict[str, Column], group: Sequence[str], order: str,
-                        chunk_rows: int = 1 << 16) -> DataFrame:
+                        chunk_rows: int = 1 << 16, facts: DataFrame | None = None) -> DataFrame:
     """Add, for each name in ``values``, the running sum of that expression over the
     rows of the same ``group`` in ``order``, including the current row.
 
     ``order`` is a numeric column whose values are dense enough that
     ``order div chunk_rows`` cuts the sequence into chunks of bounded size (a global
     row number is ideal). NULL terms add nothing.
+
+    ``facts`` holds one row per group; its other columns are added to the group's rows, and
+    rows of groups that it lacks are left out. It is joined to the chunk sums, so that a
+    group with very many rows is never shuffled by its key alone.
     """
     chunk = "_chunk"
     base = df.withColumn(chunk, F.floor(F.col(order) / chunk_rows))
@@ -68,6 +72,8 @@ def with_running_totals(df: DataFrame, values: dict[str, Column], group: Sequenc
     earlier = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_sums.select(*keys, *[F.coalesce(F.sum(f"_c_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}")
                                          for n in values])
+    if facts is not None:
+        offsets = offsets.join(facts, list(group))
     within = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = base.join(offsets, keys)
     for n in values:

@@ -29,10 +29,10 @@ def loan_features(loans: DataFrame, customers: DataFrame, accounts: DataFrame,
         F.count(F.lit(1)).alias("accounts"), F.sum("balance").cast("double").alias("balance"),
         F.count(F.when(F.col("balance") < 0, 1)).alias("negative_accounts"))
     owner = accounts.select("account_no", "cust_id")
-    ledger = (transactions.select("account_no", "type").join(owner, "account_no")
-              .groupBy("cust_id").agg(F.count(F.lit(1)).alias("ledger_rows"),
-                                      F.count(F.when(canon("type").isin("withdrawal", "transfer_out"), 1))
-                                      .alias("_debits")))
+    per_account = transactions.groupBy("account_no").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(canon("type").isin("withdrawal", "transfer_out"), 1)).alias("_out"))
+    ledger = (per_account.join(owner, "account_no").groupBy("cust_id")
+              .agg(F.sum("_rows").alias("ledger_rows"), F.sum("_out").alias("_debits")))
     per_cust_loans = loans.groupBy("cust_id").agg(F.count(F.lit(1)).alias("_loans"))
     kyc = customers.select("cust_id", (canon("kyc_status") == "verified").cast("double").alias("kyc_verified"))
     return (loans.select("loan_id", "cust_id", canon("loan_type").alias("loan_type"), canon("status").alias("status"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterbook.operators import bank
+from counterbook.operators import bank, instalments
 from counterbook.plans._io import write_snapshot
 from counterbook.session import run_dir
 from counterbook.sources.tables import append_log, read_table, write_version
@@ -65,6 +65,27 @@ FROM grp LEFT JOIN ln ON grp.cust_id = ln.cust_id
 ORDER BY net_worth DESC NULLS LAST
 """
 
+INSTALMENT_SCHEDULE_SQL = """
+WITH RECURSIVE terms AS (
+  SELECT loan_id, disbursed_on, tenure_months AS n, CAST(principal * 100 AS HUGEINT) AS p,
+         CAST(interest_rate * 100 AS HUGEINT) AS r, CAST(emi_amount * 100 AS HUGEINT) AS e
+  FROM loans WHERE principal > 0 AND tenure_months > 0 AND interest_rate >= 0 AND disbursed_on IS NOT NULL),
+s AS (
+  SELECT loan_id, disbursed_on, n, r, e, 0 AS k, p AS b, CAST(0 AS HUGEINT) AS paid, CAST(0 AS HUGEINT) AS i
+  FROM terms WHERE e > (2 * p * r + 120000) // 240000
+  UNION ALL
+  SELECT loan_id, disbursed_on, n, r, e, k + 1,
+         CASE WHEN k + 1 = n OR e >= b + x THEN 0 ELSE b + x - e END,
+         CASE WHEN k + 1 = n OR e >= b + x THEN b + x ELSE e END, x
+  FROM (SELECT *, (2 * b * r + 120000) // 240000 AS x FROM s WHERE b > 0))
+SELECT loan_id, k AS instalment_no, CAST(disbursed_on + to_months(k) AS DATE) AS due_date,
+       CAST(CAST(paid AS DECIMAL(20,0)) / 100 AS DECIMAL(14,2)) AS amount,
+       CAST(CAST(i AS DECIMAL(20,0)) / 100 AS DECIMAL(14,2)) AS interest,
+       CAST(CAST(paid - i AS DECIMAL(20,0)) / 100 AS DECIMAL(14,2)) AS principal_part,
+       CAST(CAST(b AS DECIMAL(20,0)) / 100 AS DECIMAL(14,2)) AS balance_after
+FROM s WHERE k > 0
+"""
+
 ABOVE_AVERAGE_ACCOUNTS_SQL = """
 WITH m AS (SELECT sum(balance) AS s, count(balance) AS n FROM accounts
            WHERE lower(rtrim(status)) = 'active' AND balance IS NOT NULL)
@@ -130,3 +151,11 @@ def run_fund_transfers(spark: SparkSession, accounts: DataFrame, requests: DataF
                        as_of: str) -> dict[str, DataFrame]:
     paths = fund_transfer_paths(spark, accounts, requests, as_of)
     return {k: spark.read.parquet(v) for k, v in paths.items()}
+
+
+def instalment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every loan's repayment schedule, and the loans that have none to a table of
+    their own; returns the schedule read back."""
+    loans, root = read_table(spark, data_dir, "loans"), run_dir(spark, "instalments")
+    write_version(loans.where(~instalments.schedulable()), root, "unschedulable_loans", 1)
+    return spark.read.parquet(write_version(instalments.instalment_schedule(loans), root, "schedule", 1))

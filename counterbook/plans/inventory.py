@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterbook import AS_OF
 from counterbook.operators import inventory as inv
@@ -242,3 +243,31 @@ PURGE_STALE_DRAFTS_BLOCKED_SQL = f"""
 SELECT po_id, count(*) AS lines FROM po_items
 WHERE po_id IN ({STALE_DRAFT_CANDIDATES_SQL}) GROUP BY po_id
 """
+
+RAISE_PURCHASE_ORDERS_SQL = """
+WITH short AS (
+  SELECT product_id, 3 * reorder_level AS quantity FROM products_inv WHERE stock_qty <= reorder_level AND reorder_level > 0),
+src AS (
+  SELECT i.product_id, po.supplier_id, i.unit_cost,
+         row_number() OVER (PARTITION BY i.product_id ORDER BY po.order_date DESC NULLS LAST, i.po_item_id DESC) AS rn
+  FROM po_items i JOIN purchase_orders po ON i.po_id = po.po_id
+  WHERE i.unit_cost IS NOT NULL AND lower(rtrim(po.status)) IN ('sent', 'received')
+    AND po.supplier_id IN (SELECT supplier_id FROM suppliers))
+SELECT (SELECT max(po_item_id) FROM po_items) + row_number() OVER (ORDER BY supplier_id, product_id) AS po_item_id,
+       (SELECT max(po_id) FROM purchase_orders) + dense_rank() OVER (ORDER BY supplier_id) AS po_id,
+       supplier_id, product_id, CAST(quantity AS INTEGER) AS quantity, unit_cost
+FROM short JOIN src USING (product_id) WHERE rn = 1
+"""
+
+
+def raise_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables of orders and order lines with the new drafts appended, and the
+    products without a supplier; returns the new lines."""
+    products, suppliers, orders, items = _t(spark, data_dir, "products_inv", "suppliers", "purchase_orders", "po_items")
+    new_orders, lines, unsupplied = inv.raise_purchase_orders(products, suppliers, orders, items, AS_OF)
+    root = run_dir(spark, "raise_purchase_orders")
+    new_lines = spark.read.parquet(write_version(lines, root, "new_lines", 1))
+    write_version(orders.unionByName(new_orders), root, "purchase_orders", 1)
+    write_version(items.unionByName(new_lines.drop("supplier_id").withColumn("received_qty", F.lit(0))), root, "po_items", 1)
+    write_version(unsupplied, root, "products_without_supplier", 1)
+    return new_lines

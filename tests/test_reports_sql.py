@@ -13,6 +13,7 @@ CASES = [
     (bank.account_dashboard, bank.ACCOUNT_DASHBOARD_SQL),
     (bank.monthly_cash_flow, bank.MONTHLY_CASH_FLOW_SQL),
     (bank.freeze_low_balance, bank.FREEZE_LOW_BALANCE_SQL),
+    (bank.instalment_schedule, bank.INSTALMENT_SCHEDULE_SQL),
     (inventory.product_profitability, inventory.PRODUCT_PROFITABILITY_SQL),
     (inventory.slow_movers, inventory.SLOW_MOVERS_SQL),
     (inventory.supplier_performance, inventory.SUPPLIER_PERFORMANCE_SQL),
@@ -22,6 +23,7 @@ CASES = [
     (inventory.abc_analysis, inventory.ABC_ANALYSIS_SQL),
     (inventory.abc_stock_status, inventory.ABC_STOCK_STATUS_SQL),
     (inventory.reprice_markup, inventory.REPRICE_MARKUP_SQL),
+    (inventory.raise_purchase_orders, inventory.RAISE_PURCHASE_ORDERS_SQL),
     (inventory.purge_stale_drafts, inventory.PURGE_STALE_DRAFTS_SQL),
     (inventory.purge_stale_drafts_blocked, inventory.PURGE_STALE_DRAFTS_BLOCKED_SQL),
 ]
