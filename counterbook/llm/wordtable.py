@@ -8,6 +8,7 @@ texts, so each worker process encodes a word once and looks it up afterwards.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 
@@ -17,7 +18,7 @@ from counterbook.llm.common import ranges
 
 
 class WordTable(dict):
-    """Maps a word to its row in a growing table of ids.
+    """Maps a word (text or bytes) to its row in a growing table of ids.
 
     ``encode`` turns a list of new words into their id lists. The table starts anew
     once it holds ``max_chars`` characters, which bounds its memory; results do not
@@ -71,24 +72,31 @@ def tokenizer_table(path: str) -> WordTable:
 
         tokenizer = Tokenizer.from_file(path)
 
-        def encode(words: list[str]) -> Iterable[Sequence[int]]:
+        def encode(words: list[bytes]) -> Iterable[Sequence[int]]:
             for i in range(0, len(words), 10_000):
-                for e in tokenizer.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False):
+                batch = [w.decode() for w in words[i:i + 10_000]]
+                for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                     yield e.ids
 
         _tables[path] = WordTable(encode)
     return _tables[path]
 
 
-def _folded(text: str) -> str:
-    """A-Z as a-z, as the tokenizer would make them: fewer different words to encode. Texts
-    that may hold special tokens stay as they are, since those know upper case."""
-    return text if "<|" in text else text.encode(errors="replace").lower().decode()
+# The tokenizer always starts anew between an ASCII letter or digit and a punctuation mark.
+_MARK = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z0-9].)")
+
+
+def _words(text: str) -> list[bytes]:
+    """Parts of a text that the tokenizer encodes on their own. A-Z become a-z, as it would
+    make them, and marks part from words, so that fewer different words have to be encoded.
+    Texts that may hold special tokens are only cut at spaces, since those know upper case."""
+    raw = text.encode(errors="replace")
+    return raw.split() if b"<|" in raw else _MARK.sub(rb" \g<0>", raw.lower()).split()
 
 
 def token_ids(path: str, texts: Sequence[str], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each text, followed by ``end_id`` if given: one array, and the counts."""
-    ids, counts = tokenizer_table(path).ids(_folded(t).split(" ") for t in texts)
+    ids, counts = tokenizer_table(path).ids(map(_words, texts))
     if end_id is None:
         return ids, counts
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1
