@@ -12,7 +12,9 @@ of the short substrings in it, its anchor; equal strings have equal anchors.
    neighbours, and the first document that has each is known.
 3. The answers go back to the bundles, which cut the passages out.
 
-Many copies of a passage cost each bundle one message, so no part is flooded.
+A phrase that occurs in ever new contexts gathers many different passages under one
+anchor. The strings under such a crowded anchor are filed one by one under a hash of all
+their bytes instead: equal strings still meet, and no part has to take the whole crowd.
 """
 
 from __future__ import annotations
@@ -75,6 +77,15 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _whole(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all ``length`` bytes from each place on."""
+    words, h = _words(data), np.zeros(len(at), np.uint64)
+    for i in [*range(0, length - 8, 8), length - 8]:
+        h = (h ^ words[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(32)
+    return h
+
+
 class Bundle:
     """Documents laid end to end, with the anchor of each string that lies in one of them."""
 
@@ -94,24 +105,33 @@ class Bundle:
         self.anchor, self.doc, self.at = anchor[new], self.doc[new], places[new]
         self.count = np.diff(np.append(new, len(places)))
 
-    def reported(self) -> np.ndarray:
-        """Each anchor once, or twice if several documents of the bundle have it."""
+    def reported(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct anchors; 1 for each, or 2 if several documents of the bundle have it;
+        and how many passages of usual size lie under it."""
         order = np.lexsort((self.doc, self.anchor))
         a, d = self.anchor[order], self.doc[order]
         first = np.flatnonzero(np.diff(a, prepend=a[:1] + np.uint64(1)) != 0)
         several = np.maximum.reduceat(d, first) != np.minimum.reduceat(d, first) if len(first) else first > 0
-        return np.repeat(a[first], 1 + several)
+        load = -(-self.count[order] // (self.length - GRAM + 1))
+        return a[first], (1 + several).astype(np.uint8), np.add.reduceat(load, first) if len(first) else load
 
-    def passages(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[tuple[int, bytes], int], np.ndarray]:
-        """Runs under repeated anchors: which they are, the number of each one's passage,
-        the distinct passages, and the least document id that has each."""
+    def passages(self, repeated: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, dict[tuple[int, bytes], int], np.ndarray]:
+        """Runs under repeated anchors, cut into single strings where the anchor is crowded:
+        the place, number of strings, document and passage number of each, the distinct
+        passages with what they are filed under, and the least document id that has each."""
         runs = np.flatnonzero(np.isin(self.anchor, repeated))
+        single = np.isin(self.anchor[runs], crowded)
+        pieces = np.where(single, self.count[runs], 1)
+        at, doc, key = ranges(self.at[runs], pieces), np.repeat(self.doc[runs], pieces), np.repeat(self.anchor[runs], pieces)
+        count, single = np.repeat(np.where(single, 1, self.count[runs]), pieces), np.repeat(single, pieces)
+        if single.any():
+            key[single] = _whole(self.data, at[single], self.length)
         raw, found = self.data.tobytes(), {}
         which = np.fromiter((found.setdefault((a, raw[s:s + n]), len(found)) for a, s, n in zip(
-            self.anchor[runs].tolist(), self.at[runs].tolist(), (self.count[runs] + self.length - 1).tolist())), np.int64, len(runs))
+            key.tolist(), at.tolist(), (count + self.length - 1).tolist())), np.int64, len(at))
         owner = np.full(len(found), np.iinfo(np.int64).max)
-        np.minimum.at(owner, which, self.ids[self.doc[runs]])
-        return runs, which, found, owner
+        np.minimum.at(owner, which, self.ids[doc])
+        return at, count, doc, which, found, owner
 
 
 def _among(some: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -188,18 +208,28 @@ def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 <<
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             found = Bundle(row["documents"], length).reported()
-            yield from _messages(row["bundle"], _part(found, report_parts), lambda at: _pack(found[at]), report_parts)
+            yield from _messages(row["bundle"], _part(found[0], report_parts), lambda at: _pack(*[a[at] for a in found]), report_parts)
 
     def repeats(part: pd.DataFrame) -> pd.DataFrame:
-        each = [_unpack(blob, np.uint64)[0] for blob in part["blob"]]
-        every = np.sort(np.concatenate(each))
+        each = [_unpack(blob, np.uint64, np.uint8, np.int64) for blob in part["blob"]]
+        every = np.sort(np.concatenate([np.repeat(a, times) for a, times, _ in each]))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        mine = [np.unique(a[_among(a, repeated)]) for a in each]
-        return pd.DataFrame({"bundle": part["bundle"], "blob": [_pack(a) for a in mine], "size": [len(a) for a in mine]})
+        total, mine = np.zeros(len(repeated), np.int64), []
+        for a, _, load in each:
+            known = _among(a, repeated)
+            mine.append((a[known], load[known]))
+            total[np.searchsorted(repeated, a[known])] += load[known]
+        crowded = repeated[total * 2 * length > part_bytes]
+        blobs, sizes = [], []
+        for a, load in mine:
+            many = _among(a, crowded)
+            blobs.append(_pack(a, a[many]))
+            sizes.append(len(a) * (length + 20) + int(load[many].sum()) * (length - GRAM + 1) * length)
+        return pd.DataFrame({"bundle": part["bundle"], "blob": blobs, "size": sizes})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            _, _, found, owner = Bundle(row["documents"], length).passages(_repeated(row["repeated"]))
+            *_, found, owner = Bundle(row["documents"], length).passages(*_repeated(row["repeated"]))
             keys = list(found)
             part = _part(np.array([k[0] for k in keys], np.uint64), parts)
 
@@ -230,8 +260,7 @@ def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 <<
     report_parts = partitions_for(2 * size, 16 << 20)
     reports = bundles.mapInArrow(report, "bundle bigint, part bigint, blob binary")
     repeated = stored(reports.groupBy("part").applyInPandas(repeats, "bundle bigint, blob binary, size bigint").where("size > 0"), "anchors")
-    count = repeated.agg(F.sum("size")).first()[0] or 0
-    parts = partitions_for(count * (length + 20), part_bytes)
+    parts = partitions_for(repeated.agg(F.sum("size")).first()[0] or 0, part_bytes)
     told = bundles.join(repeated.groupBy("bundle").agg(F.collect_list("blob").alias("repeated")), "bundle", "left")
     sent = told.where("repeated is not null").mapInArrow(send, "bundle bigint, part bigint, blob binary")
     answers = stored(sent.groupBy("part").applyInPandas(settle, "bundle bigint, part bigint, blob binary"), "passages")
@@ -240,8 +269,10 @@ def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 <<
     return answered.mapInArrow(cut, f"doc_id bigint, n_bytes bigint, kept {kind}, spans array<struct<start:bigint,size:bigint>>")
 
 
-def _repeated(blobs: list[bytes] | None) -> np.ndarray:
-    return np.concatenate([_unpack(b, np.uint64)[0] for b in blobs]) if blobs else np.zeros(0, np.uint64)
+def _repeated(blobs: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+    """A bundle's repeated anchors, and the crowded ones among them."""
+    each = [_unpack(b, np.uint64, np.uint64) for b in blobs or []]
+    return tuple(np.concatenate([np.zeros(0, np.uint64), *[e[i] for e in each]]) for i in (0, 1))
 
 
 def _messages(bundle: int, part: np.ndarray, message, parts: int) -> Iterator[pa.RecordBatch]:
@@ -252,10 +283,10 @@ def _messages(bundle: int, part: np.ndarray, message, parts: int) -> Iterator[pa
         yield pa.RecordBatch.from_pydict({"bundle": [bundle], "part": [p], "blob": [message(order[cuts[p]:cuts[p + 1]])]})
 
 
-def _cut(bundle: Bundle, repeated: np.ndarray, answers: list[dict], parts: int, as_text: bool) -> Iterator[pa.RecordBatch]:
+def _cut(bundle: Bundle, repeated: tuple[np.ndarray, np.ndarray], answers: list[dict], parts: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     change = np.zeros(len(bundle.data) + 1, np.int32)
     if answers:
-        runs, which, found, _ = bundle.passages(repeated)
+        at, n, doc, which, found, _ = bundle.passages(*repeated)
         keys = list(found)
         part = _part(np.array([k[0] for k in keys], np.uint64), parts)
         counts = np.array([len(k[1]) for k in keys], np.int64) - bundle.length + 1
@@ -266,9 +297,8 @@ def _cut(bundle: Bundle, repeated: np.ndarray, answers: list[dict], parts: int,
         for answer in answers:
             mine = order[cuts[answer["part"]]:cuts[answer["part"] + 1]]
             least[ranges(begin[mine], counts[mine])] = _unpack(answer["blob"], np.int64)[0]
-        n = bundle.count[runs]
-        places = ranges(bundle.at[runs], n)
-        gone = places[least[ranges(begin[which], n)] < np.repeat(bundle.ids[bundle.doc[runs]], n)]
+        places = ranges(at, n)
+        gone = places[least[ranges(begin[which], n)] < np.repeat(bundle.ids[doc], n)]
         change[gone] += 1
         change[gone + bundle.length] -= 1
     removed = np.cumsum(change)[:-1] > 0

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from counterbook.llm import suffix_dedup
 from counterbook.llm.suffix_array import suffix_array
 from counterbook.llm.suffix_dedup import without_repeats
 
@@ -57,3 +58,18 @@ def test_cuts(spark, length, sizes):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_a_phrase_in_ever_new_contexts_is_spread(spark, monkeypatch):
+    rng = random.Random(4)  # made-up letters around one phrase
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=60))
+    rows = [(i, word() + "all rights are reserved here" + word()) for i in range(600)]
+    rows += [(1000 + i, rows[i][1][20:130]) for i in range(50)]
+    written, stored = {}, suffix_dedup.stored
+    monkeypatch.setattr(suffix_dedup, "stored", lambda df, job: written.setdefault(job, stored(df, job)))
+    got = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), part_bytes=2_000).collect()
+    assert sorted((True, r.doc_id, r.n_bytes, bytes(r.kept), [tuple(s) for s in r.spans]) for r in got) == plain(rows, 50)
+    strings = {}
+    for r in written["passages"].collect():
+        strings[r.part] = strings.get(r.part, 0) + len(suffix_dedup._unpack(r.blob, np.int64)[0])
+    assert max(strings.values()) < 0.1 * sum(strings.values())
