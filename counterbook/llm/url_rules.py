@@ -3,6 +3,9 @@
 Hand-written rules block or allow a host with its subdomains, from a path on. URLs that
 they judge serve as labels: FP-growth finds combinations of URL tokens that go with
 either verdict, and combinations with enough support and confidence judge the rest.
+A combination counts only if at least two hand-written rules gave its labels. Labels from
+one alone can't tell what the verdict depends on: a path's would spread to the whole
+domain, and a domain's to every path that only it has among the labels.
 Each mined rule is filed under its rarest token, so a URL meets only rules that it may
 fulfil.
 """
@@ -21,7 +24,7 @@ Rule = tuple[str, str, str]  # verdict, host, path
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = "://([^/?#]*)([^?#]*)"
-_SIGN = "verdict="
+_SIGN, _SOURCE = "verdict=", "rule="
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -53,17 +56,20 @@ def url_tokens() -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, most_tokens: int = 3) -> DataFrame:
-    """Association rules from rows with ``tokens`` and ``verdict``.
+    """Association rules from rows with ``tokens``, ``verdict`` and the hand-written ``rule``
+    that gave it.
 
     Returns ``verdict``, ``wanted`` (the tokens), ``key`` (the rarest of them),
-    ``confidence`` and ``support``. A rule goes if one with fewer tokens is as good."""
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(_SIGN), "verdict"))).alias("items"))
+    ``confidence`` and ``support``. A rule goes if one with fewer tokens is as good, or
+    if all its rows come from one hand-written rule."""
+    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(_SIGN), "verdict"), F.concat(F.lit(_SOURCE), "rule"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.col("consequent")[0].startswith(_SIGN) & (F.size("antecedent") <= most_tokens)
-                                          & ~F.exists("antecedent", lambda t: t.startswith(_SIGN)))
-             .select(F.substring(F.col("consequent")[0], len(_SIGN) + 1, 100).alias("verdict"),
-                     F.array_sort("antecedent").alias("wanted"), "confidence", "support"))
-    rules = stored(rules, "url-rules")
+    found = stored(model.associationRules.where((F.size("antecedent") <= most_tokens) & ~F.exists(
+        "antecedent", lambda t: t.startswith(_SIGN) | t.startswith(_SOURCE)))
+        .select(F.col("consequent")[0].alias("sign"), F.array_sort("antecedent").alias("wanted"), "confidence", "support"), "url-rules")
+    one_source = found.where(F.col("sign").startswith(_SOURCE) & (F.col("confidence") == 1)).select("wanted")
+    rules = stored(found.where(F.col("sign").startswith(_SIGN)).join(one_source, "wanted", "left_anti")
+                   .select(F.substring("sign", len(_SIGN) + 1, 100).alias("verdict"), "wanted", "confidence", "support"), "url-rules")
     frequent = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("key"), "freq")
     shorter = rules.select(F.col("verdict").alias("v"), F.col("wanted").alias("w"), F.col("confidence").alias("c"))
     better = (F.col("v") == F.col("verdict")) & (F.col("c") >= F.col("confidence"))
@@ -83,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     Other URLs get the verdict of the mined rule with the highest confidence, or
     ``default`` if they fulfil none. Repeated and null ``page_id`` are kept as they are."""
     parts = with_parts(pages).withColumn("hit", longest_rule(rules)).withColumn("tokens", url_tokens())
-    judged = parts.where("hit is not null").select("tokens", "hit.verdict")
+    judged = parts.where("hit is not null").select("tokens", "hit.verdict", "hit.rule")
     mined = mine_rules(judged).withColumnRenamed("verdict", "mined")
     # Equal token sets are judged once, however many URLs share them.
     kinds = parts.where("hit is null").select("tokens").distinct()

@@ -52,3 +52,12 @@ def test_urls(spark):
             (3, "notgood.net", "/en/", "net/", "block"), (None, "net", "/", "net/", "block")} <= got
     assert {(i, h, p, r) for i, h, p, r, _ in got} >= {(4, "", "", None), (5, "", "", None), (5, "b.com", "", None), (6, "planet", "/", None)}
     assert judge_urls(spark.createDataFrame([], "page_id bigint, url string"), RULES).count() == 0
+
+
+def test_one_rule_alone_does_not_spread(spark):
+    urls = [f"http://{h}/{p}/{i}" for i in range(30) for h, p in (("shop.com", "de"), ("shop.com", "fr"), ("other.com", "de"), ("a.net", "de"), ("a.net", "es"), ("b.org", "en"), ("shop.com", "es"))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rules = [("block", "shop.com", "/de/"), ("block", "net", "/"), ("allow", "org", "/")]
+    assert {(r.host, r.path.split("/")[1], r.verdict) for r in judge_urls(pages, rules).collect()} == {
+        ("shop.com", "de", "block"), ("shop.com", "fr", "allow"), ("shop.com", "es", "allow"),
+        ("other.com", "de", "block"), ("a.net", "de", "block"), ("a.net", "es", "block"), ("b.org", "en", "allow")}
