@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterbook.llm import packing, quality, simhash, suffix_dedup, toxicity
-from counterbook.llm.common import stored
+from counterbook.llm.common import free_name, stored
 from counterbook.llm.queries import KEEP_QUALITY, TOXIC, word_tokenizer
 from counterbook.sources.tables import read_table
 
@@ -18,13 +18,15 @@ from counterbook.sources.tables import read_table
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     network = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
-    return quality.score_quality(docs, network, docs.columns).where(F.col("score") >= KEEP_QUALITY).drop("score")
+    score = free_name(docs, "score")
+    return quality.score_quality(docs, network, docs.columns, score).where(F.col(score) >= KEEP_QUALITY).drop(score)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents."""
     grammar = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, grammar, docs.columns).where(F.col("score") < TOXIC).drop("score")
+    score = free_name(docs, "score")
+    return toxicity.score_toxicity(docs, grammar, docs.columns, score).where(F.col(score) < TOXIC).drop(score)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,15 +19,23 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def scored(docs: DataFrame, score: Callable[[list[str]], np.ndarray], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row, and ``score`` of its whole ``text``; a null text
-    is scored as an empty one. A column of ``docs`` that is called ``score`` can't be kept."""
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as set it apart from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def scored(docs: DataFrame, score: Callable[[list[str]], np.ndarray], keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every row, and as ``name``, which is none of them, ``score``
+    of its whole ``text``; a null text is scored as an empty one."""
     rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_scored"))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = np.asarray(score(batch.column("_scored").to_pylist()), np.float64)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found)], names=[*keep, "score"])
-    return map_batches(rows, run, StructType([*docs.select(*keep).schema.fields, StructField("score", DoubleType())]))
+        found = np.asarray(score(batch.columns[-1].to_pylist()), np.float64)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found)], names=[*keep, name])
+    return map_batches(rows, run, StructType([*docs.select(*keep).schema.fields, StructField(name, DoubleType())]))
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

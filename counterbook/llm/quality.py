@@ -110,8 +110,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_ch
     return train([t.encode(errors="replace") for t in many], known)
 
 
-def score_quality(docs: DataFrame, network: ByteNetwork, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and ``score``, the probability of good quality, of every row.
+def score_quality(docs: DataFrame, network: ByteNetwork, keep: Sequence[str] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The columns ``keep`` and, as ``name``, the probability of good quality, of every row.
 
     Null texts are scored as empty ones."""
-    return scored(docs, lambda many: network.scores([t.encode(errors="replace") for t in many]), list(keep))
+    return scored(docs, lambda many: network.scores([t.encode(errors="replace") for t in many]), list(keep), name)

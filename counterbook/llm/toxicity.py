@@ -142,8 +142,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     return learn_grammar(*labelled_sample(docs, labels, "toxic", max_rows, max_chars))
 
 
-def score_toxicity(docs: DataFrame, grammar: ToxicGrammar, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and ``score``, the probability that the text is toxic, of every row.
+def score_toxicity(docs: DataFrame, grammar: ToxicGrammar, keep: Sequence[str] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The columns ``keep`` and, as ``name``, the probability that the text is toxic, of every row.
 
     Null texts are scored as empty ones."""
-    return scored(docs, lambda many: grammar.score(np.array([grammar.features(t) for t in many])), list(keep))
+    return scored(docs, lambda many: grammar.score(np.array([grammar.features(t) for t in many])), list(keep), name)
