@@ -2,8 +2,9 @@
 
 A k-mer of words is an anchor if the smallest hash among its words is at its first or
 last place. Whether a k-mer is chosen depends on nothing around it, so texts that share
-a passage share its anchors, wherever the passage lies. A fingerprint keeps the smallest
-anchor hashes; how many of them two fingerprints share estimates how much their texts do.
+a passage share its anchors, wherever the passage lies. A fingerprint keeps all anchors
+with their places. Two texts are alike as far as their anchors match at consistent
+offsets: an anchor and the one after it are in both, equally far apart.
 
 Everything here is made of column expressions.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from counterbook.llm.common import row_count, texts
 
-KMER, KEPT = 5, 64
+KMER = 5
 # Words end at white space; scripts written without spaces count by the character.
 _WORD_ENDS = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 
@@ -41,22 +42,38 @@ def with_anchors(df: DataFrame, text: str, name: str, kmer: int = KMER) -> DataF
             .withColumn(name, F.when(F.size(places) == 0, whole).otherwise(F.transform(places, anchor))).drop(hashes, chosen_places))
 
 
-def sketch(anchors: str, kept: int = KEPT) -> Column:
-    """The ``kept`` smallest distinct hashes of the anchors, as 8 hexadecimal digits each."""
-    short = F.transform(anchors, lambda a: F.shiftrightunsigned(a["hash"], 32))
-    least = F.slice(F.array_sort(F.array_distinct(short)), 1, kept)
-    return F.transform(least, lambda x: F.lower(F.lpad(F.hex(x), 8, "0")))
+def packed(anchors: str) -> Column:
+    """Each anchor as one integer: half of its hash, then its place in the low 32 bits."""
+    return F.transform(anchors, lambda a: F.shiftleft(F.shiftright(a["hash"], 32), 32).bitwiseOR(a["at"].cast("bigint")))
 
 
-def likeness(a: str, b: str, kept: int = KEPT) -> Column:
-    """Estimated share of the anchors of two texts that both have, from 0 to 1."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, kept)
-    return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
+def steps(print_: str) -> Column:
+    """A hash of each anchor, the next one and the words between them, wherever they lie;
+    the last anchor counts alone."""
+    def place(x: Column) -> Column:
+        return x.bitwiseAND(F.lit(0xFFFFFFFF))
+
+    def step(x: Column, i: Column) -> Column:
+        after = F.get(print_, i + 1)
+        return F.xxhash64(F.shiftright(x, 32), F.shiftright(after, 32), place(after) - place(x))
+    return F.array_distinct(F.transform(print_, step))
+
+
+def likeness(a: str, b: str) -> Column:
+    """Share of the distinct ``steps`` of two texts that both have, from 0 to 1."""
+    both = F.size(F.array_intersect(a, b))
+    return both / (F.size(a) + F.size(b) - both)
 
 
 def fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the sketch of ``text`` as the array ``name``."""
-    return with_anchors(df, text, f"_{name}").withColumn(name, sketch(f"_{name}")).drop(f"_{name}")
+    """Add the packed anchors of ``text`` as the array ``name``, and their steps as ``name``_steps."""
+    return (with_anchors(df, text, f"_{name}").withColumn(name, packed(f"_{name}")).drop(f"_{name}")
+            .withColumn(f"{name}_steps", steps(name)))
+
+
+def as_text(print_: str) -> Column:
+    """16 hexadecimal digits for each anchor: 8 of its hash, 8 of its place."""
+    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str], rows_each: int = 500) -> DataFrame:
@@ -90,11 +107,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edit replaces the last half of a text's code points by the beginning of the next
     document. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``; null texts are empty."""
-    own = with_next(fingerprint(texts(docs), "text", "print"), ["text", "print"])
+    pairs = with_next(texts(docs), ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    both = fingerprint(own.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "print", "next_print"),
-                       "edited", "edited_print")
-    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       F.array_join("print", "").alias("fingerprint"), F.array_join("edited_print", "").alias("edited_fingerprint"),
-                       likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"))
+    every = pairs.withColumn("edited", edited)
+    for text, name in (("text", "own"), ("next_text", "after"), ("edited", "changed")):
+        every = fingerprint(every, text, name)
+    return every.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
+                        likeness("own_steps", "changed_steps").alias("near_edited"), likeness("own_steps", "after_steps").alias("near_next"))

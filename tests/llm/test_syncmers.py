@@ -1,6 +1,7 @@
 """Anchors, neighbours and likeness against plain models."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -45,3 +46,12 @@ def test_repeated_null_and_no_rows(spark):
     assert edited_fingerprints(docs).count() == 5
     assert edited_fingerprints(docs.limit(1)).first().near_next == 1
     assert edited_fingerprints(docs.limit(0)).count() == 0
+
+
+def test_a_short_passage_in_long_texts_counts(spark):
+    rng = random.Random(3)  # made-up words
+    words = lambda n: " ".join(str(rng.getrandbits(40)) for _ in range(n))
+    passage = words(200)
+    docs = spark.createDataFrame([(2 * i + j, f"{words(9000 + 50 * j)} {passage} {words(9000)}") for i in range(4) for j in (0, 1)],
+                                 "doc_id bigint, text string")
+    assert all(0 < r.near_next < 0.05 for r in edited_fingerprints(docs).collect())
