@@ -29,21 +29,30 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, grammar, docs.columns, score).where(F.col(score) < TOXIC).drop(score)
 
 
+def numbered(docs: DataFrame, row: str) -> DataFrame:
+    """Add ``row``, a unique number that rises with ``doc_id``; rows without an id come last."""
+    ordered = docs.withColumn(row, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), row)
+    return stored(ordered.withColumn(row, F.monotonically_increasing_id()), "numbered")
+
+
 def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; of rows that
-    repeat an id, one stays. Rows without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """Keep one row of each group of near copies, the one with the smallest id. Rows are
+    told apart by their number, as ids may be repeated or missing."""
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; ``n_chars`` follows the new text. Rows
-    without an id stay as they are."""
-    named = docs.where("doc_id is not null")
-    kept = suffix_dedup.without_repeats(named, length=50, as_text=True).select("doc_id", F.col("kept").alias("text"))
-    return (named.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("bigint"))
-            .select(docs.columns).unionByName(docs.where("doc_id is null")))
+    """Cut passages that an earlier row has, by id; ``n_chars`` follows the new text. Rows
+    with the same id or none are cut like any others."""
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    kept = (suffix_dedup.without_repeats(rows.select(F.col(row).alias("doc_id"), "text"), length=50, as_text=True)
+            .select(F.col("doc_id").alias(row), F.col("kept").alias("text")))
+    return rows.drop("text", "n_chars").join(kept, row).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
