@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterbook.llm import (packing, piece_bpe, quality, simhash, suffix_dedup, syncmers, token_files, toxicity,
+from counterbook.llm import (nearest, packing, piece_bpe, quality, simhash, suffix_dedup, syncmers, token_files, toxicity,
                              url_rules, vector_join)
 from counterbook.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return nearest.nearest_vectors(read_table(spark, data_dir, "embeddings"), every=20, k=20)
