@@ -102,7 +102,7 @@ def outer_nodes(nodes: DataFrame, height: int) -> DataFrame:
 def _placed(leaves: DataFrame, parts: DataFrame) -> DataFrame:
     """Add each leaf's ``place`` in its part. Leaves are joined by part and stretch, so that
     a part with most of the rows is spread over many tasks."""
-    cut = leaves.withColumn("stretch", F.floor(F.col("row") / (1 << 16)))
+    cut = leaves.withColumn("stretch", F.floor(F.col("row") / (1 << 12)))
     facts = cut.select("part", "stretch").distinct().join(parts, "part")
     return cut.join(facts, ["part", "stretch"]).select(
         "doc_id", "node", "received", "part_no", (F.col("row") - F.col("first")).alias("place"), "rows")
