@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterbook.operators import bank, instalments
+from counterbook.operators import bank, identities, instalments
 from counterbook.plans._io import write_snapshot
 from counterbook.session import run_dir
 from counterbook.sources.tables import append_log, read_table, write_version
@@ -49,6 +49,24 @@ def freeze_low_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(spark, bank.freeze_low_balance(a), "freeze_low_balance", "accounts")
 
 
+def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customer records belong to one person, by shared tax ids and emails."""
+    return identities.customer_identities(*_t(spark, data_dir, "bank_customers"))
+
+
+CUSTOMER_IDENTITIES_SQL = """
+WITH RECURSIVE held AS (
+  SELECT cust_id, 'pan ' || lower(rtrim(pan_number)) AS v FROM bank_customers WHERE trim(pan_number) <> ''
+  UNION ALL SELECT cust_id, 'email ' || lower(rtrim(email)) FROM bank_customers WHERE trim(email) <> ''),
+links AS (SELECT DISTINCT a.cust_id AS a, b.cust_id AS b FROM held a JOIN held b USING (v) WHERE a.cust_id <> b.cust_id),
+reached AS (
+  SELECT cust_id, cust_id AS other FROM bank_customers
+  UNION SELECT r.cust_id, l.b FROM reached r JOIN links l ON l.a = r.other),
+person AS (SELECT cust_id, min(other) AS person_id FROM reached GROUP BY cust_id)
+SELECT cust_id, person_id, count(*) OVER (PARTITION BY person_id) AS records
+FROM bank_customers JOIN person USING (cust_id)
+"""
+
 NET_WORTH_SQL = """
 WITH verified AS (
   SELECT cust_id, full_name FROM bank_customers WHERE lower(rtrim(kyc_status)) = 'verified'),
