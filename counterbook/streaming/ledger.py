@@ -5,19 +5,17 @@ Both read the ledger as it arrives, in file order, with its declared schema.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from counterbook.functions import canon
 from counterbook.operators.bank import CREDIT_TYPES, DEBIT_TYPES
 from counterbook.sources.schemas import TRANSACTION_TYPES, TRANSACTIONS
 from counterbook.streaming.sinks import BatchLog, latest_by_key, run_to_end
+from counterbook.streaming.store import Store, touched_buckets
 
 MONEY = DecimalType(38, 2)
-VALUE_COLUMNS = [c for c in TRANSACTIONS.column_names if c != "txn_id"]
 
 
 def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,48 +30,53 @@ def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 # ---------------------------------------------------------------- clean ingestion
 
+IDS_TOGETHER = 4  # digits: 10,000 consecutive transaction ids share a bucket
+
+
+def _stored() -> StructType:
+    return StructType([*TRANSACTIONS.schema.fields, StructField("reason", StringType())])
+
+
+def _reason() -> Column:
+    """Why a row is kept out of the clean table; null for a clean one."""
+    known = F.coalesce(canon("type").isin(list(TRANSACTION_TYPES)), F.lit(False))
+    return (F.when(F.count(F.lit(1)).over(Window.partitionBy("bucket", "txn_id")) > 1, "conflict")
+            .when(F.col("amount").isNull(), "amount").when(F.col("txn_date").isNull(), "txn_date").when(~known, "type"))
+
+
 def ingest_ledger(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """Run the ingestion stream until the available input is consumed, then write the
-    clean and the quarantine table anew.
-
-    State per txn_id is the set of its distinct versions, so exact copies change nothing
-    and a second version keeps the txn_id out for good, whichever came first. Both tables
-    are parts of one write: a reader never sees a txn_id in both, or in neither.
-    """
-    versions = F.collect_set(F.struct(*VALUE_COLUMNS)).alias("versions")
-    state = read_ledger_stream(spark, source, max_files_per_trigger).groupBy("txn_id").agg(versions)
-    log = BatchLog(f"{out_root}/versions")
-    q = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: log.write(df, batch_id)).trigger(availableNow=True).start())
-    run_to_end(q)
+    """Bring the ledger table under ``out_root`` up to date with all input that has arrived.
 
-    seen = log.read(spark)
-    last = seen.agg(F.max("batch_id")).first()[0]
-    rows = (latest_by_key(seen, ["txn_id"], ["versions"])
-            .select("txn_id", (F.size("versions") > 1).alias("_conflict"), F.inline("versions")))
-    reason = (F.when(F.col("_conflict"), "conflict").when(F.col("amount").isNull(), "amount")
-              .when(F.col("txn_date").isNull(), "txn_date")
-              .when(~F.coalesce(canon("type").isin(list(TRANSACTION_TYPES)), F.lit(False)), "type"))
-    (rows.select(*TRANSACTIONS.column_names, reason.alias("reason"))
-     .withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-     .write.partitionBy("part").parquet(f"{out_root}/tables/version={last or 0:012d}-{uuid.uuid4().hex}"))
+    Each arrival is merged by ``txn_id`` into the buckets that it falls into; no other part of
+    the table is read or written. Ids are dealt to buckets in runs, so new transactions touch
+    few of them. The table has every distinct version of a row, with the ``reason`` if it is kept
+    out of the clean ones. An exact copy changes nothing, and a second version keeps its ``txn_id``
+    out for good, whichever came first. For the same reason an arrival that is merged again after a
+    stop does no harm, and one that was only half written is not seen."""
+    run = F.substr("txn_id", F.lit(1), F.greatest(F.length("txn_id") - IDS_TOGETHER, F.lit(0)))
 
+    def merge(batch: DataFrame, _: int) -> None:
+        store = Store(batch.sparkSession, out_root)
+        arrived = batch.withColumn("bucket", store.bucket(run))
+        touched = touched_buckets(arrived)
+        if touched:
+            rows = store.read("ledger", _stored(), touched).drop("reason").unionByName(arrived).distinct()
+            store.commit(store.write("ledger", rows.withColumn("reason", _reason()), "txn_id", touched))
 
-def _latest_tables(spark: SparkSession, out_root: str) -> DataFrame:
-    tables = spark.read.option("basePath", f"{out_root}/tables").parquet(f"{out_root}/tables/version=*")
-    return tables.where(F.col("version") == F.lit(tables.agg(F.max("version")).first()[0]))
+    run_to_end(read_ledger_stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(merge).trigger(availableNow=True).start())
 
 
 def clean_ledger(spark: SparkSession, out_root: str) -> DataFrame:
     """The clean transactions table: one valid row per txn_id, type canonical."""
-    clean = _latest_tables(spark, out_root).where("part = 'clean'").withColumn("type", canon("type"))
+    clean = Store(spark, out_root).read("ledger", _stored()).where("reason is null").withColumn("type", canon("type"))
     return clean.select(*TRANSACTIONS.column_names)
 
 
 def quarantined_ledger(spark: SparkSession, out_root: str) -> DataFrame:
     """Every distinct row that was kept out, as delivered, with the reason."""
-    return _latest_tables(spark, out_root).where("part = 'quarantine'").select(*TRANSACTIONS.column_names, "reason")
+    return Store(spark, out_root).read("ledger", _stored()).where("reason is not null").drop("bucket")
 
 
 # ---------------------------------------------------------------- monthly cash flow

@@ -4,12 +4,15 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from counterbook.operators import bank, inventory
 from counterbook.sources.schemas import SO_ITEMS, TRANSACTIONS
 from counterbook.sources.tables import read_table
 from counterbook.streaming import ledger, revenue
+from counterbook.streaming.store import Store
 
 
 def _stage(df, folder, parts):
@@ -67,6 +70,62 @@ def test_every_version_of_a_conflicting_row_is_quarantined(spark):
     assert kept_out == {("T1", 1, "conflict"), ("T1", 2, "conflict"), ("T1", 3, "conflict"), ("T3", 7, "type")}
 
 
+def _transactions(spark, ids, amount=1):
+    """Made-up deposits."""
+    rows = [(f"TXN{i:014d}", "A", "deposit", Decimal(amount), None, None, datetime(2025, 1, 1)) for i in ids]
+    return spark.createDataFrame(rows, TRANSACTIONS.schema)
+
+
+def _ids(df):
+    return sorted(int(r.txn_id[3:]) for r in df.select("txn_id").collect())
+
+
+@pytest.mark.parametrize("stop", ["write", "commit"])
+def test_a_stop_loses_and_repeats_nothing(spark, monkeypatch, stop):
+    work = tempfile.mkdtemp(prefix="stopped-")
+    everything = range(0, 400_000, 5_000)
+    _stage(_transactions(spark, everything), f"{work}/in", 4)
+    whole, calls = getattr(Store, stop), []
+
+    def stopping(self, *args, **how):
+        calls.append(args)
+        if len(calls) == 3:
+            if stop == "write":  # some files of the third arrival are there, but not all
+                whole(self, args[0], args[1].limit(3), *args[2:], **how)
+            raise InterruptedError("stopped for the test")
+        return whole(self, *args, **how)
+    monkeypatch.setattr(Store, stop, stopping)
+    with pytest.raises(StreamingQueryException):
+        ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+    before = _ids(ledger.clean_ledger(spark, f"{work}/out"))
+    assert 0 < len(before) < len(everything)
+    monkeypatch.undo()
+    ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+    assert _ids(ledger.clean_ledger(spark, f"{work}/out")) == list(everything)
+    # all of it once more, from a checkpoint that knows of nothing
+    ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck2")
+    assert _ids(ledger.clean_ledger(spark, f"{work}/out")) == list(everything)
+
+
+def test_an_arrival_rewrites_only_its_buckets(spark):
+    work = tempfile.mkdtemp(prefix="buckets-")
+    _stage(_transactions(spark, range(0, 1_000_000, 10_000)), f"{work}/in", 1)
+    ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    before = {f for f in ledger.clean_ledger(spark, f"{work}/out").inputFiles()}
+    _stage(_transactions(spark, range(1_000_000, 1_000_100)), f"{work}/in", 1)
+    ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    after = {f for f in ledger.clean_ledger(spark, f"{work}/out").inputFiles()}
+    assert len({f.rsplit("/", 2)[1] for f in after - before}) == 1 and len(before - after) <= 1 < len(before)
+    assert ledger.clean_ledger(spark, f"{work}/out").count() == 200
+
+
+def test_no_arrivals(spark):
+    work = tempfile.mkdtemp(prefix="nothing-")
+    _transactions(spark, []).write.parquet(f"{work}/in")
+    ledger.ingest_ledger(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    assert not ledger.clean_ledger(spark, f"{work}/out").count() and not ledger.quarantined_ledger(spark, f"{work}/out").count()
+
+
 def test_cash_flow_stream_equals_batch(spark, data_root):
     rows = _ledger(spark, data_root)
     work = tempfile.mkdtemp(prefix="cashflow-")
