@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterbook import AS_OF
+from counterbook.operators import baskets
 from counterbook.operators import inventory as inv
 from counterbook.plans._io import write_snapshot
 from counterbook.plans.sqltext import pct_2dp
@@ -130,6 +131,23 @@ def reorder_list_after_fulfilment(spark: SparkSession, data_dir: str) -> DataFra
     return inv.reorder_list(run_fulfilment(spark, data_dir)["products_inv"])
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products most often sold on the same order as each product."""
+    return baskets.bought_together(read_table(spark, data_dir, "so_items"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT so_id, product_id FROM so_items WHERE so_id IS NOT NULL AND product_id IS NOT NULL),
+together AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS orders_together
+  FROM held a JOIN held b ON a.so_id = b.so_id AND a.product_id <> b.product_id GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, companion_id) AS INTEGER) AS rnk
+  FROM together),
+sold AS (SELECT product_id, count(*) AS product_orders FROM held GROUP BY product_id)
+SELECT product_id, companion_id, rnk, orders_together, product_orders FROM ranked JOIN sold USING (product_id) WHERE rnk <= 3
+"""
+
 PRODUCT_PROFITABILITY_SQL = f"""
 WITH agg AS (
   SELECT p.product_id, p.sku, p.name, c.name AS category,
