@@ -39,7 +39,7 @@ class Store:
         """The rows of the last commit with their ``bucket``, of all buckets or of ``only`` some."""
         folders = self._state.get("tables", {}).get(table, {})
         wanted = folders if only is None else {str(b) for b in only} & folders.keys()
-        paths = [f"{self.root}/{table}/change={folders[b]}/bucket={b}" for b in wanted]
+        paths = [f"{self.root}/{table}/change={folders[b]}/bucket={b}" for b in wanted if folders[b]]
         whole = StructType(schema.fields).add("bucket", IntegerType())
         if not paths:
             return self.spark.createDataFrame([], whole)
@@ -50,9 +50,16 @@ class Store:
         """Write the new contents of the buckets ``touched``, sorted by ``order``. Nothing shows
         before the result is committed. A large bucket is cut into several files."""
         change = uuid.uuid4().hex
+        folder = f"{self.root}/{table}/change={change}"
         (rows.repartitionByRange("bucket", order).sortWithinPartitions("bucket", order)
-         .write.partitionBy("bucket").parquet(f"{self.root}/{table}/change={change}"))
-        return {table: {str(b): change for b in touched}}
+         .write.partitionBy("bucket").parquet(folder))
+        filled = self._names(folder)
+        return {table: {str(b): change if f"bucket={b}" in filled else None for b in touched}}
+
+    def append(self, table: str, rows: DataFrame, order: str) -> dict:
+        """Write further rows of a table that only grows; each commit adds a bucket to it."""
+        new = self.version + 1
+        return self.write(table, rows.withColumn("bucket", F.lit(new)), order, [new])
 
     def commit(self, *changes: dict, **facts) -> None:
         """Make written changes, and ``facts``, the current state, all at once."""
@@ -71,14 +78,16 @@ class Store:
         self.version, self._state = self.version + 1, state
 
     def _last(self) -> tuple[int, dict]:
-        folder = self._path(f"{self.root}/commits")
-        fs = self._fs(folder)
-        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        if not (done := sorted(n for n in names if n.endswith(".json"))):
+        if not (done := sorted(n for n in self._names(f"{self.root}/commits") if n.endswith(".json"))):
             return 0, {}
         text = self.spark.read.text(f"{self.root}/commits/{done[-1]}", wholetext=True).first()[0]
         return int(done[-1].removesuffix(".json")), json.loads(text)
 
+    def _names(self, folder: str) -> set[str]:
+        path = self._path(folder)
+        fs = self._fs(path)
+        return {f.getPath().getName() for f in fs.listStatus(path)} if fs.exists(path) else set()
+
     def _path(self, path: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
