@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from counterbook.session import run_dir
-from counterbook.sources.tables import table_path
-from counterbook.streaming import ledger, revenue
+from counterbook.sources.tables import read_table, table_path
+from counterbook.streaming import dashboard, ledger, revenue
 
 
 def _glob(data_dir: str, name: str) -> str:
@@ -35,6 +35,14 @@ def cash_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.cash_flow_table(spark, root)
 
 
+def account_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account dashboard, counted up as the ledger arrives."""
+    root = run_dir(spark, "account_dashboard_stream")
+    others = [read_table(spark, data_dir, t) for t in ("bank_customers", "accounts", "account_types")]
+    dashboard.update_dashboard(spark, _glob(data_dir, "transactions"), *others, root, f"{root}/_checkpoint")
+    return dashboard.read_dashboard(spark, root)
+
+
 def product_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "product_revenue_stream")
     revenue.product_revenue_stream(spark, _glob(data_dir, "so_items"), root, f"{root}/_checkpoint")

@@ -33,6 +33,17 @@ def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 IDS_TOGETHER = 4  # digits: 10,000 consecutive transaction ids share a bucket
 
 
+def id_run() -> Column:
+    """What consecutive transaction ids have in common."""
+    return F.substr("txn_id", F.lit(1), F.greatest(F.length("txn_id") - IDS_TOGETHER, F.lit(0)))
+
+
+def row_digest() -> Column:
+    """32 bytes that tell a ledger row from any other."""
+    as_text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in TRANSACTIONS.column_names]))
+    return F.unhex(F.sha2(as_text, 256))
+
+
 def _stored() -> StructType:
     return StructType([*TRANSACTIONS.schema.fields, StructField("reason", StringType())])
 
@@ -54,11 +65,9 @@ def ingest_ledger(spark: SparkSession, source: str, out_root: str, checkpoint: s
     out of the clean ones. An exact copy changes nothing, and a second version keeps its ``txn_id``
     out for good, whichever came first. For the same reason an arrival that is merged again after a
     stop does no harm, and one that was only half written is not seen."""
-    run = F.substr("txn_id", F.lit(1), F.greatest(F.length("txn_id") - IDS_TOGETHER, F.lit(0)))
-
     def merge(batch: DataFrame, _: int) -> None:
         store = Store(batch.sparkSession, out_root)
-        arrived = batch.withColumn("bucket", store.bucket(run))
+        arrived = batch.withColumn("bucket", store.bucket(id_run()))
         touched = touched_buckets(arrived)
         if touched:
             rows = store.read("ledger", _stored(), touched).drop("reason").unionByName(arrived).distinct()
@@ -93,9 +102,8 @@ def cash_flow_stream(spark: SparkSession, source: str, out_root: str, checkpoint
     later batch adds nothing; its state keeps a 32-byte digest per row. No watermark is set: a row counts in its own month
     however late it arrives. Updated groups are written per batch.
     """
-    as_text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in TRANSACTIONS.column_names]))
     rows = (read_ledger_stream(spark, source, max_files_per_trigger)
-            .withColumn("_row", F.unhex(F.sha2(as_text, 256))).dropDuplicates(["_row"]))
+            .withColumn("_row", row_digest()).dropDuplicates(["_row"]))
     credit, debit = _typed(CREDIT_TYPES), _typed(DEBIT_TYPES)
     amount = F.col("amount")
     agg = (rows.groupBy("account_no", F.date_format("txn_date", "yyyy-MM").alias("month"))
