@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def rejection_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame
     hits += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in spec.max_length.items()]
     hits += [F.when(F.col(f"_orphan_{fk.column}"), F.lit(f"fk:{fk.column}"))
              for fk in spec.foreign_keys if fk.parent in parents]
-    hits += [F.when(F.col(f"_dup_{c}") > 1, F.lit(f"unique:{c}")) for c in (spec.key, *spec.load_unique)]
+    hits += [F.when((F.col(f"_dup_{c}") > 1) & (F.col(c).isNotNull() | F.lit(c == spec.key)), F.lit(f"unique:{c}"))
+             for c in (spec.key, *spec.load_unique)]
     return F.filter(F.array(*hits), lambda h: h.isNotNull())
 
 
@@ -109,3 +111,9 @@ def load_tables(raw: dict[str, DataFrame], specs, root: str) -> LoadResult:
                              F.col("rows_rejected").cast("bigint"),
                              (F.col("_distinct") - F.col("rows_rejected")).alias("rows_loaded"))
     return LoadResult(loaded, quarantine, summary)
+
+
+def rejections(quarantine: dict[str, DataFrame]) -> DataFrame:
+    """How many rows each rule has kept out of each table; a row counts under every rule it breaks."""
+    rows = [q.select(F.lit(name).alias("table_name"), F.explode("rules").alias("rule")) for name, q in quarantine.items()]
+    return reduce(DataFrame.unionByName, rows).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows_rejected"))

@@ -58,6 +58,13 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.summary
 
 
+def inventory_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the inventory load rejects, per table and broken rule, read from its quarantine."""
+    res = loading.load_tables(_tables(spark, data_dir, INVENTORY_TABLES), INVENTORY_TABLES,
+                              run_dir(spark, "load_inventory"))
+    return loading.rejections(res.quarantine)
+
+
 def _union_sql(parts):
     return "\nUNION ALL\n".join(parts)
 

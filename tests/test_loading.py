@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from counterbook.operators.loading import assign_surrogate_ids, fill_defaults, load_tables
+from counterbook.operators.loading import assign_surrogate_ids, fill_defaults, load_tables, rejections
 from counterbook.operators.numbering import with_row_number
 from counterbook.sources.schemas import ACCOUNT_TYPES, ACCOUNTS, BANK_CUSTOMERS, BANK_TABLES
 from counterbook.sources.tables import read_table
@@ -48,6 +48,10 @@ def test_load_small_bank(spark):
     assert [r.status for r in res.tables["accounts"].collect()] == ["active"]
     rules = {r.cust_id: sorted(r.rules) for r in res.quarantine["bank_customers"].collect() if r.cust_id != 4}
     assert rules == {2: ["not_null:full_name"], 3: ["domain:kyc_status"]}
+    counts = {(r.table_name, r.rule): r.rows_rejected for r in rejections(res.quarantine).collect()}
+    assert counts == {("bank_customers", "not_null:full_name"): 1, ("bank_customers", "domain:kyc_status"): 1,
+                      ("bank_customers", "unique:cust_id"): 2, ("accounts", "fk:cust_id"): 1, ("accounts", "fk:type_id"): 1,
+                      ("accounts", "length:account_no"): 1, ("transactions", "fk:account_no"): 1}
 
 
 def test_load_counts_add_up_on_odd_tables(spark, data_root):
