@@ -1,9 +1,9 @@
 """Changes between snapshots equal those of comparing all rows, and bring a copy up to date."""
 
 import random
-import re
 
 from counterbook.operators.snapshots import apply_changes, snapshot_changes
+from plans import exchanges
 
 SCHEMA = "id bigint, a string, b int, change_no int"
 
@@ -42,17 +42,5 @@ def test_equal_buckets_are_not_shuffled(spark, tmp_path):
     rows.selectExpr("id", "if(id = 77777, 'y', a) a").write.parquet(f"{tmp_path}/new")
     changes = snapshot_changes(*(spark.read.parquet(f"{tmp_path}/{s}") for s in ("old", "new")), "id")
     assert [tuple(r) for r in changes.collect()] == [(77777, "changed", "y")]
-    plan, shuffled, todo = changes._jdf.queryExecution().executedPlan(), [], []
-    todo.append(plan)
-    while todo:
-        node = todo.pop()
-        if node.nodeName() == "AdaptiveSparkPlan":
-            todo.append(node.executedPlan())
-            continue
-        if "QueryStage" in node.nodeName():
-            todo.append(node.plan())
-            continue
-        if node.nodeName() == "Exchange" and re.search(r"hashpartitioning\(id", node.toString().split("\n")[0]):
-            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
-        todo += [node.children().apply(i) for i in range(node.children().size())]
+    shuffled = [m["shuffleRecordsWritten"] for text, m in exchanges(changes) if "hashpartitioning(id" in text]
     assert len(shuffled) == 2 and sum(shuffled) <= 2 * 1000
