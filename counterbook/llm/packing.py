@@ -79,11 +79,13 @@ def pack(pieces: DataFrame, capacity: int = 4096, nearly_full: float = 0.998, it
 
     ``pieces`` has the columns of ``token_pieces`` with lengths from 1 to ``capacity``;
     the result adds ``sequence_id`` and the piece's ``offset`` in its sequence, gapless
-    from 0. Equal and repeated rows are packed like any others; no rows give no rows.
+    from 0. Equal and repeated rows are packed like any others, and so are pieces without
+    ``doc_id``; no rows give no rows.
     """
-    items = (stored(pieces, "packing").withColumn("sequence_id", F.monotonically_increasing_id())
+    # Ids travel as text: pandas would turn whole numbers beside a null into floating ones.
+    items = (stored(pieces, "packing").withColumn("doc_id", F.col("doc_id").cast("string")).withColumn("sequence_id", F.monotonically_increasing_id())
              .withColumn("offset", F.lit(0).cast("bigint")))
-    schema = f"{PIECE}, sequence_id bigint, offset bigint, size bigint"
+    schema = f"{PIECE.replace('doc_id bigint', 'doc_id string')}, sequence_id bigint, offset bigint, size bigint"
     count, done, level = row_count(items), [], 1
     while True:
         groups = partitions_for(count, items_each)
@@ -108,6 +110,6 @@ def pack(pieces: DataFrame, capacity: int = 4096, nearly_full: float = 0.998, it
         left = row_count(packed.where(~full & (F.col("offset") == 0)))
         if groups == 1 or left > 0.98 * count:
             done.append(packed)
-            return reduce(DataFrame.unionByName, done).drop("size")
+            return reduce(DataFrame.unionByName, done).drop("size").withColumn("doc_id", F.col("doc_id").cast("bigint"))
         done.append(packed.where(full))
         items, count, level = packed.where(~full).drop("size"), left, level + 1

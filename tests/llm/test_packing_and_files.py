@@ -52,6 +52,12 @@ def test_pack(docs, expected, items_each):
     assert len(sequences) <= fewest + 1 + (items_each == 20)
 
 
+def test_pack_keeps_ids(spark):
+    ids = [(1 << 62) + 1, None, (1 << 62) + 3, 7, 7, None]
+    docs = spark.createDataFrame([(i, "text") for i in ids], "doc_id bigint, text string")
+    assert sorted((r.doc_id for r in pack(token_pieces(docs, PATH)).collect()), key=str) == sorted(ids, key=str)
+
+
 def test_best_fit_takes_the_fullest_bin():
     assert best_fit(np.array([6, 5, 4, 3, 2]), 10).tolist() == [0, 1, 0, 1, 1]
 
