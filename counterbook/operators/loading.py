@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterbook.functions import canon
 from counterbook.operators.numbering import with_row_number
-from counterbook.operators.quality import link_key, compared_form
+from counterbook.operators.quality import compared_form, link_key, row_rules
 from counterbook.sources.schemas import CLOCK, TableSpec
 
 
@@ -40,10 +40,7 @@ def assign_surrogate_ids(rows: DataFrame, existing: DataFrame, key: str, order_b
 def rejection_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> Column:
     """Array of the rules a row breaks: NULL keys, out-of-domain values, over-long
     strings, links to no loaded parent, and keys shared with another distinct row."""
-    hits = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.not_null]
-    hits += [F.when(F.col(c).isNotNull() & ~canon(c).isin(list(v)), F.lit(f"domain:{c}"))
-             for c, v in spec.domains.items()]
-    hits += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in spec.max_length.items()]
+    hits = row_rules(spec)
     hits += [F.when(F.col(f"_orphan_{fk.column}"), F.lit(f"fk:{fk.column}"))
              for fk in spec.foreign_keys if fk.parent in parents]
     hits += [F.when((F.col(f"_dup_{c}") > 1) & (F.col(c).isNotNull() | F.lit(c == spec.key)), F.lit(f"unique:{c}"))
