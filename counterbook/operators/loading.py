@@ -49,8 +49,9 @@ def rejection_rules(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame
 
 
 def flag_rows(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of one table with the rules each breaks in ``_rules``."""
-    rows = df.distinct()
+    """Distinct rows of one table, how often each was delivered (``_copies``), and the rules
+    that it breaks (``_rules``)."""
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     for fk in spec.foreign_keys:
         if fk.parent not in parents:
             continue
@@ -96,11 +97,9 @@ def load_tables(raw: dict[str, DataFrame], specs, root: str) -> LoadResult:
          .write.mode("overwrite").parquet(bad_path))
         loaded[spec.name] = spark.read.parquet(clean_path)
         quarantine[spec.name] = spark.read.parquet(bad_path)
-        rows_read = df.select(F.count(F.lit(1))).scalar()
-        counts.append(flagged.agg(F.count(F.lit(1)).alias("_distinct"),
+        counts.append(flagged.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"), F.count(F.lit(1)).alias("_distinct"),
                                   F.count(F.when(F.size("_rules") > 0, 1)).alias("rows_rejected"))
-                      .select(F.lit(spec.name).alias("table_name"), rows_read.alias("rows_read"),
-                              "_distinct", "rows_rejected"))
+                      .select(F.lit(spec.name).alias("table_name"), "rows_read", "_distinct", "rows_rejected"))
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterbook import AS_OF
-from counterbook.operators import baskets
+from counterbook.operators import baskets, costing
 from counterbook.operators import inventory as inv
 from counterbook.plans._io import write_snapshot
 from counterbook.plans.sqltext import pct_2dp
@@ -131,6 +131,31 @@ def reorder_list_after_fulfilment(spark: SparkSession, data_dir: str) -> DataFra
     return inv.reorder_list(run_fulfilment(spark, data_dir)["products_inv"])
 
 
+def fifo_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the units of each fulfilled sales line were bought for, oldest first."""
+    return costing.first_in_first_out(*_t(spark, data_dir, "so_items", "sales_orders", "po_items", "purchase_orders"))
+
+
+FIFO_COSTS_SQL = """
+WITH r AS (
+  SELECT i.product_id, i.unit_cost, i.received_qty AS q,
+         sum(i.received_qty) OVER (PARTITION BY i.product_id ORDER BY o.order_date NULLS FIRST, i.po_item_id ROWS UNBOUNDED PRECEDING) AS e
+  FROM po_items i JOIN purchase_orders o USING (po_id)
+  WHERE i.received_qty > 0 AND i.unit_cost IS NOT NULL AND i.product_id IS NOT NULL AND lower(rtrim(o.status)) IN ('sent', 'received')),
+s AS (
+  SELECT i.so_item_id, i.product_id, i.quantity,
+         sum(i.quantity) OVER (PARTITION BY i.product_id ORDER BY o.order_date NULLS FIRST, i.so_item_id ROWS UNBOUNDED PRECEDING) AS e
+  FROM so_items i JOIN sales_orders o USING (so_id)
+  WHERE i.quantity > 0 AND i.product_id IS NOT NULL AND lower(rtrim(o.status)) = 'fulfilled'),
+c AS (
+  SELECT s.so_item_id, sum(least(s.e, r.e) - greatest(s.e - s.quantity, r.e - r.q)) AS n,
+         sum((least(s.e, r.e) - greatest(s.e - s.quantity, r.e - r.q)) * r.unit_cost) AS cost
+  FROM s JOIN r ON s.product_id = r.product_id AND s.e > r.e - r.q AND r.e > s.e - s.quantity GROUP BY s.so_item_id)
+SELECT so_item_id, product_id, quantity, CAST(coalesce(n, 0) AS INTEGER) AS units_costed, CAST(coalesce(cost, 0) AS DECIMAL(38,2)) AS cost
+FROM s LEFT JOIN c USING (so_item_id)
+"""
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products most often sold on the same order as each product."""
     return baskets.bought_together(read_table(spark, data_dir, "so_items"))

@@ -13,12 +13,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; without one, a folder in its warehouse,
-    which every executor can reach too."""
+    """The shared folder named by the session; without one, a folder in its warehouse. On a
+    cluster, a warehouse on the Spark driver's own disk won't do, as executors can't reach it."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_jobs"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        path = f"{warehouse.rstrip('/')}/_jobs"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
