@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from counterbook.operators import bank, inventory
 from counterbook.sources.schemas import SO_ITEMS, TRANSACTIONS
 from counterbook.sources.tables import read_table
-from counterbook.streaming import ledger, revenue
+from counterbook.streaming import audits, ledger, revenue
 from counterbook.streaming.store import Store
 
 
@@ -146,3 +146,23 @@ def test_revenue_stream_equals_batch(spark, data_root):
     want = inventory.running_product_revenue(lines).select("product_id", "lines", "units", "revenue")
     _same(got, want)
     assert SO_ITEMS.key == "so_item_id"
+    # restarted after more lines have arrived, and once more for nothing
+    _stage(lines.limit(100), f"{work}/in", 2)
+    for _ in range(2):
+        revenue.product_revenue_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+    want = inventory.running_product_revenue(spark.read.schema(lines.schema).parquet(f"{work}/in"))
+    _same(revenue.product_revenue_table(spark, f"{work}/out"), want.select("product_id", "lines", "units", "revenue"))
+
+
+def test_audit_stream_goes_on_after_a_restart(spark):
+    # made-up stock changes; one of them changes nothing
+    work, schema = tempfile.mkdtemp(prefix="audit-"), "seq bigint, product_id bigint, old_stock int, new_stock int"
+    changes = [(i, i % 3, 10, 10 + (-1) ** i * (i != 4)) for i in range(1, 9)]
+    for part in (changes[4:], changes[:4], []):
+        if part:
+            _stage(spark.createDataFrame(part, schema), f"{work}/in", 2)
+        audits.run_audit_stream(spark, f"{work}/in", spark.createDataFrame([], schema).schema, audits.stock_rule, "2027-01-01 00:00:00",
+                                f"{work}/log", f"{work}/ck", max_files_per_trigger=1)
+    log = audits.read_audit_log(spark, f"{work}/log", ["seq"], "audit_id").orderBy("audit_id").collect()
+    assert [(r.audit_id, r.product_id, r.action_type) for r in log] == [
+        (n + 1, p, "STOCK_REDUCED" if new < old else "STOCK_ADDED") for n, (_, p, old, new) in enumerate(c for c in changes if c[2] != c[3])]
