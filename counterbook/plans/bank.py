@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from counterbook.operators import bank, identities, instalments
+from counterbook.operators import bank, identities, instalments, interest
 from counterbook.plans._io import write_snapshot
 from counterbook.session import run_dir
 from counterbook.sources.tables import append_log, read_table, write_version
@@ -54,6 +57,36 @@ def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.customer_identities(*_t(spark, data_dir, "bank_customers"))
 
 
+def quarterly_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the last quarter's interest and return what was posted."""
+    root = run_dir(spark, "interest")
+    tables = _t(spark, data_dir, "accounts", "account_types", "transactions")
+    interest.post_interest(spark, root, *tables, date(2026, 10, 1), date(2026, 12, 31))
+    return interest.read_postings(spark, root).select(
+        "account_no", *[F.col(old).cast("decimal(38,2)").alias(new) for old, new in (("amount", "interest"), ("balance_after", "balance_after"))])
+
+
+QUARTERLY_INTEREST_SQL = """
+WITH moved AS (
+  SELECT account_no, txn_date, CASE WHEN lower(rtrim(type)) IN ('deposit', 'transfer_in', 'interest') THEN amount
+                                    WHEN lower(rtrim(type)) IN ('withdrawal', 'transfer_out') THEN -amount END AS net
+  FROM (SELECT DISTINCT * FROM transactions) WHERE txn_date < TIMESTAMP '2027-01-01'),
+earning AS (
+  SELECT account_no, balance, interest_rate FROM accounts JOIN account_types USING (type_id)
+  WHERE balance IS NOT NULL AND interest_rate > 0 AND coalesce(lower(rtrim(status)), '') <> 'closed'),
+nets AS (SELECT account_no, CAST(txn_date AS DATE) AS day, sum(net) AS net FROM moved GROUP BY ALL),
+closing AS (
+  SELECT e.account_no, d.day, any_value(e.balance) - coalesce(sum(n.net), 0) AS closing
+  FROM earning e CROSS JOIN (SELECT CAST(unnest(range(DATE '2026-10-01', DATE '2027-01-01', INTERVAL 1 DAY)) AS DATE) AS day) d
+  LEFT JOIN nets n ON n.account_no = e.account_no AND n.day > d.day GROUP BY e.account_no, d.day),
+total AS (SELECT account_no, CAST(sum(greatest(closing, 0)) * 100 AS HUGEINT) AS cents FROM closing GROUP BY account_no),
+earned AS (
+  SELECT account_no, balance, CAST((2 * cents * CAST(interest_rate * 100 AS HUGEINT) + 3650000) // 7300000 AS DECIMAL(38,2)) / 100 AS interest
+  FROM total JOIN earning USING (account_no))
+SELECT account_no, CAST(interest AS DECIMAL(38,2)) AS interest, CAST(balance + CAST(interest AS DECIMAL(38,2)) AS DECIMAL(38,2)) AS balance_after
+FROM earned WHERE interest > 0
+"""
+
 CUSTOMER_IDENTITIES_SQL = """
 WITH RECURSIVE held AS (
   SELECT cust_id, 'pan ' || lower(rtrim(pan_number)) AS v FROM bank_customers WHERE trim(pan_number) <> ''
