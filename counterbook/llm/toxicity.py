@@ -1,17 +1,20 @@
 """Toxicity by a weighted grammar of finite-state patterns.
 
 A lexicon turns words into classes: insult, threat, target (whom it is about), negation
-and reported speech. Small transducers read the classes of a clause side by side; what
-they say together about an insult or a threat names a pattern, such as a targeted insult
-or one that is only reported. A text's score weighs its patterns, not single words.
-Words of the lexicon beyond the built-in ones, and the weights, are learned from labels.
+and reported speech. Small transducers read the classes of a clause side by side, one of
+them in both directions, as "you idiot" names its target before the insult and "kill you"
+after the threat. What they say together about an insult or a threat names a pattern, such
+as a targeted insult or one that is only reported. A text's score weighs its patterns, not
+single words. Words and word stems beyond the built-in ones, and the weights, are learned
+from labels.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,7 +27,7 @@ LEXICON = {
     "insult": "idiot idiots moron morons stupid dumb loser losers pathetic worthless trash scum clown disgusting ugly fool "
               "imbécile crétin débile abruti dumm idiotisch trottel blödmann estúpido imbécil tonto",
     "threat": "kill hurt destroy punch beat burn stab shoot tuer frapper töten schlagen matar golpear",
-    "target": "you your he she they them him her u tu toi vous il elle du dich ihr sie er ti usted ustedes él ella",
+    "target": "you your he she they them him her u tu te toi vous il elle du dich dir ihr sie er ihn ti usted ustedes él ella",
     "negation": "not no never isn't aren't don't nobody ne pas jamais nicht kein keine nie nunca jamás",
     "report": "said says called calls wrote writes quoted claimed claims dit écrit sagte sagt schrieb nannte dijo dice escribió",
 }
@@ -45,35 +48,64 @@ class Transducer:
         return self.moves.get((state, kind), self.rest[state])
 
 
-# A negation reaches over the next three words, a target over four; reported speech
-# lasts until the clause ends.
+# A negation reaches over the next three words, a target over four on either side;
+# reported speech lasts until the clause ends.
 NEGATED = Transducer({(s, "negation"): 3 for s in range(4)}, (0, 0, 1, 2), ("", "negated ", "negated ", "negated "))
 TARGETED = Transducer({(s, "target"): 4 for s in range(5)}, (0, 0, 1, 2, 3), ("", *["targeted "] * 4))
 REPORTED = Transducer({(0, "report"): 1}, (0, 1), ("", "reported "))
-GRAMMAR = (REPORTED, NEGATED, TARGETED)
-PATTERNS = tuple(sorted({r + n + t + kind for r in REPORTED.says for n in NEGATED.says for t in TARGETED.says for kind in ("insult", "threat")}))
+PATTERNS = tuple(r + n + t + kind for r in ("", "reported ") for n in ("", "negated ") for t in ("", "targeted ") for kind in ("insult", "threat"))
+
+# What each part adds to the weight of the patterns that have it, before any learning.
+PARTS = {"insult": 3.0, "threat": 0.5, "targeted insult": 2.0, "targeted threat": 5.0, "negated": -3.5, "reported": -3.5}
+_HAS = np.array([[all(word in p.split() for word in part.split()) for part in PARTS] for p in PATTERNS], float)
+_PLACE = {p: i for i, p in enumerate(PATTERNS)}
+
+
+def said(transducer: Transducer, kinds: Iterable[str | None]) -> list[str]:
+    """What the transducer says at each word, from the words before it."""
+    state, out = 0, []
+    for kind in kinds:
+        out.append(transducer.says[state])
+        state = transducer.step(state, kind)
+    return out
 
 
 def clause_patterns(kinds: Sequence[str | None]) -> Iterator[str]:
     """The pattern of each insult and threat in a clause, given its words' classes."""
-    states = [0] * len(GRAMMAR)
-    for kind in kinds:
+    after = reversed(said(TARGETED, reversed(kinds)))
+    for kind, report, negation, left, right in zip(kinds, said(REPORTED, kinds), said(NEGATED, kinds), said(TARGETED, kinds), after):
         if kind in ("insult", "threat"):
-            yield "".join(g.says[s] for g, s in zip(GRAMMAR, states)) + kind
-        states = [g.step(s, kind) for g, s in zip(GRAMMAR, states)]
+            yield report + negation + (left or right) + kind
+
+
+class Lexicon(dict):
+    """Words and their classes. Other words have the class of the shortest stem they begin with."""
+
+    def __init__(self, words: Mapping[str, str], stems: Mapping[str, str] | None = None):
+        super().__init__(words)
+        self.stems = dict(stems or {})
+        self.room = len(self) + 200_000  # how many words are remembered
+
+    def __missing__(self, word: str) -> str | None:
+        kind = next((self.stems[word[:n]] for n in STEM if word[:n] in self.stems), None) if self.stems else None
+        if len(self) < self.room:
+            self[word] = kind
+        return kind
+
+
+STEM = range(5, 9)  # letters in a stem
 
 
 @dataclass
 class ToxicGrammar:
-    classes: dict[str, str] = field(default_factory=lambda: dict(CLASSES))
-    weights: np.ndarray = field(default_factory=lambda: np.array(
-        [0.3 if "negated" in p or "reported" in p else 3.0 if "insult" in p or "targeted" in p else 0.5 for p in PATTERNS]))
+    classes: Lexicon = field(default_factory=lambda: Lexicon(CLASSES))
+    parts: np.ndarray = field(default_factory=lambda: np.array(list(PARTS.values())))
     offset: float = -4.0
 
     def features(self, text: str) -> np.ndarray:
-        """How often each pattern occurs, on a logarithmic scale."""
+        """How often each pattern occurs, on a logarithmic scale on which once is 1."""
         tokens = _TOKENS.findall(text.lower())
-        kinds = list(map(self.classes.get, tokens))
+        kinds = list(map(self.classes.__getitem__, tokens))
         counts = np.zeros(len(PATTERNS))
         done = 0
         for at in (i for i, k in enumerate(kinds) if k == "insult" or k == "threat"):
@@ -86,31 +118,54 @@ class ToxicGrammar:
                     done += 1
                 for pattern in clause_patterns(kinds[first:done]):
                     counts[_PLACE[pattern]] += 1
-        return np.log1p(counts)
+        return np.log2(1 + counts)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(x @ (_HAS @ self.parts) + self.offset, -30, 30)))
 
 
-_PLACE = {p: i for i, p in enumerate(PATTERNS)}
-
+def learn_words(many: Sequence[str], toxic: np.ndarray, share: float = 0.75) -> Lexicon:
+    """The built-in lexicon with the words and stems that occur almost only in toxic texts.
 
-def learn_words(many: Sequence[str], toxic: np.ndarray, least: float = 0.004, share: float = 0.9) -> set[str]:
-    """Words in at least that part of the toxic texts, and three of them, that few others hold.
-
-    Near copies of a text would lend their words false support, so texts with the same
-    smallest word hash count once."""
-    seen, held, bad = set(), Counter(), Counter()
+    They must be in so many toxic texts that chance would hardly bring a single one of all
+    candidates there, and at least ``share`` of their occurrences must be in such texts,
+    where each of a text's different words counts once. Near copies of a text would lend
+    their words false support, so texts with the same smallest word hash count once. What
+    mostly has its target right after it is a threat, and else an insult."""
+    seen, texts, bad_texts = set(), 0, 0
+    held, bad, support, aimed = Counter(), Counter(), Counter(), Counter()
     for text, label in zip(many, toxic):
-        words = {w for w in _TOKENS.findall(text.lower()) if len(w) > 2}
+        tokens = _TOKENS.findall(text.lower())
+        words = {w for w in tokens if len(w) > 2}
         sign = min(map(_mix, words), default=0)
-        if sign not in seen:
-            seen.add(sign)
-            held.update(words)
-            if label:
-                bad.update(words)
-    enough = max(3, least * toxic.sum())
-    return {w for w, n in bad.items() if n >= enough and n >= share * held[w]}
+        if sign in seen:
+            continue
+        seen.add(sign)
+        texts += 1
+        forms = [f for w in words for f in _forms(w)]
+        held.update(forms)
+        if label:
+            bad_texts += 1
+            bad.update(forms)
+            support.update(set(forms))
+            aimed.update({f for w, then in zip(tokens, tokens[1:]) if len(w) > 2 and CLASSES.get(then) == "target" for f in _forms(w)})
+    if not 0 < bad_texts < texts:
+        return Lexicon(CLASSES)
+    enough = max(3, math.log(1 + sum(n >= 3 for n in held.values())) / math.log(texts / bad_texts))
+    found = {f: "threat" if 2 * aimed[f] > n else "insult" for f, n in support.items() if n >= enough and bad[f] >= share * held[f]}
+    for form in list(found):  # a stem that occurs no more often than one of its words says too much
+        for stem in _forms(form.rstrip("*")):
+            if stem[-1] == "*" and stem != form and bad[stem] <= bad[form]:
+                found.pop(stem, None)
+    return Lexicon({**{f: k for f, k in found.items() if f[-1] != "*"}, **CLASSES}, {f[:-1]: k for f, k in found.items() if f[-1] == "*"})
+
+
+def _forms(word: str) -> Iterator[str]:
+    """The word itself, and the stems that it may have, marked by a star."""
+    yield word
+    for n in STEM:
+        if n <= len(word):
+            yield word[:n] + "*"
 
 
 def _mix(word: str) -> int:
@@ -118,22 +173,23 @@ def _mix(word: str) -> int:
 
 
 def learn_grammar(many: Sequence[str], toxic: np.ndarray, steps: int = 3000) -> ToxicGrammar:
-    """Learn insults from one half of the texts and from the other, and the weights of
-    all patterns by logistic regression that stays near the built-in ones."""
+    """Learn words from one half of the texts and from the other, and what each part of a
+    pattern weighs by logistic regression that stays near the built-in weights. A target
+    never makes a pattern weigh less; a negation or a report never makes it weigh more."""
     grammar = ToxicGrammar()
     if len(set(toxic.tolist())) < 2:
         return grammar
-    start, half = grammar.weights.copy(), np.arange(len(many)) % 2
+    start, offset, half = grammar.parts.copy(), grammar.offset, np.arange(len(many)) % 2
     x = np.zeros((len(many), len(PATTERNS)))
     for side in (0, 1):  # words learned from a text would make its own patterns look too good
-        known = learn_words([many[i] for i in np.flatnonzero(half != side)], toxic[half != side])
-        other = ToxicGrammar({**dict.fromkeys(known, "insult"), **CLASSES})
+        other = ToxicGrammar(learn_words([many[i] for i in np.flatnonzero(half != side)], toxic[half != side]))
         x[half == side] = [other.features(many[i]) for i in np.flatnonzero(half == side)]
     for _ in range(steps):
         off = grammar.score(x) - toxic
-        grammar.weights = np.maximum(0, grammar.weights - 2 * (off @ x / len(x) + 1e-3 * (grammar.weights - start)))
-        grammar.offset -= 2 * off.mean()
-    grammar.classes = {**dict.fromkeys(learn_words(many, toxic), "insult"), **CLASSES}
+        grammar.parts -= off @ x @ _HAS / len(x) + 0.01 * (grammar.parts - start)
+        grammar.parts = np.where(start > 0, np.maximum(grammar.parts, 0), np.minimum(grammar.parts, 0))
+        grammar.offset -= off.mean() + 0.01 * (grammar.offset - offset)
+    grammar.classes = learn_words(many, toxic)
     return grammar
 
 

@@ -1,9 +1,13 @@
 """Classifiers on held-out texts, odd rows, and URL rules. All texts are made up."""
 
 import random
+import zlib
+
+import numpy as np
 
 from counterbook.llm.quality import fit_quality, score_quality
-from counterbook.llm.toxicity import clause_patterns, fit_toxicity, score_toxicity
+from counterbook.llm.queries import toxicity_scores
+from counterbook.llm.toxicity import ToxicGrammar, clause_patterns, fit_toxicity, learn_words, score_toxicity
 from counterbook.llm.url_rules import judge_urls
 
 RULES = [("block", "net", "/"), ("allow", "good.net", "/en/")]
@@ -34,6 +38,39 @@ def test_toxicity(spark):
 def test_patterns():
     assert list(clause_patterns(["target", None, "insult"])) == ["targeted insult"]
     assert list(clause_patterns(["report", "negation", "insult"])) == ["reported negated insult"]
+    assert list(clause_patterns(["insult", None, "target"])) == ["targeted insult"]
+    assert list(clause_patterns(["threat", "target", None, "negation"])) == ["targeted threat"]
+    assert list(clause_patterns(["target", *[None] * 4, "threat"])) == ["threat"]
+
+
+def test_threats_count_by_what_is_said_around_them(spark):
+    """Sentences are made up."""
+    docs, labels = made_up(spark, lambda rng, w: rng.choice(["you grobnik", "Zlurd"]))
+    for grammar in (ToxicGrammar(), fit_toxicity(docs, labels)):
+        score = lambda text: grammar.score(np.array([grammar.features(text)]))[0]
+        assert score("I will kill you") > 0.5 and score("You idiot!") > 0.5
+        for harmless in ("I will not kill you", "He wrote: I will kill you", "You are not an idiot", "Kill the process. You may go", ""):
+            assert score(harmless) < 0.5, harmless
+
+
+def test_words_and_stems_are_learned():
+    """Texts are made up. Toxic ones hold a stem with changing ends, or a verb with its target."""
+    rng = random.Random(3)
+    plain = lambda: ["".join(rng.choices("aeiourstn", k=6)) for _ in range(30)]
+    many = [" ".join(plain() + ([f"grobnik{rng.choice('aeiou')}{i}", "blixt you"] if i % 4 == 0 else ["grobe"])) for i in range(400)]
+    lexicon = learn_words(many, np.arange(400) % 4 == 0)
+    assert (lexicon["grobniksch"], lexicon["blixt"], lexicon["grobe"], lexicon["grob"]) == ("insult", "threat", None, None)
+
+
+def test_toxicity_query_holds_out_a_fifth(spark, data_root):
+    """Held-out documents are those of the stated fold, and most of their labels are met."""
+    data = f"{data_root}/sf0.1"
+    rows = {r.doc_id: r for r in toxicity_scores(spark, data).collect()}
+    known = {r.doc_id: r.toxic for r in spark.read.parquet(f"{data}/labels.parquet").collect()}
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) and r.predicted == (r.score >= 0.5) and 0 <= r.score <= 1 for i, r in rows.items())
+    held = [(known[i], r.predicted) for i, r in rows.items() if r.held_out and known.get(i) is not None]
+    assert sum(p for y, p in held if y) >= 0.9 * sum(y for y, _ in held)
+    assert sum(p for y, p in held if not y) <= 0.01 * len(held)
 
 
 def test_quality(spark):
