@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterbook.operators import bank, identities, instalments, interest
+from counterbook.operators import bank, identities, instalments, interest, tracing
 from counterbook.plans._io import write_snapshot
 from counterbook.session import run_dir
 from counterbook.sources.tables import append_log, read_table, write_version
@@ -57,6 +57,25 @@ def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.customer_identities(*_t(spark, data_dir, "bank_customers"))
 
 
+def traced_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that money from frozen accounts may have reached, when first and from whom."""
+    return tracing.trace_funds(*_t(spark, data_dir, "accounts", "transactions"))
+
+
+TRACED_FUNDS_SQL = """
+WITH RECURSIVE frozen AS (SELECT DISTINCT account_no FROM accounts WHERE lower(rtrim(status)) = 'frozen'),
+moved AS (
+  SELECT DISTINCT account_no AS sender, substr(description, 13) AS receiver, txn_date FROM transactions
+  WHERE lower(rtrim(type)) = 'transfer_out' AND starts_with(description, 'Transfer to ') AND amount > 0 AND txn_date IS NOT NULL),
+traced AS (
+  SELECT m.* FROM moved m JOIN frozen f ON f.account_no = m.sender
+  UNION
+  SELECT m.* FROM traced t JOIN moved m ON m.sender = t.receiver AND m.txn_date > t.txn_date)
+SELECT receiver AS account_no, min(txn_date) AS reached_at, arg_min(sender, (txn_date, sender)) AS from_account
+FROM traced WHERE receiver NOT IN (SELECT account_no FROM frozen WHERE account_no IS NOT NULL) GROUP BY receiver
+"""
+
+
 def quarterly_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the last quarter's interest and return what was posted."""
     root = run_dir(spark, "interest")
