@@ -1,4 +1,4 @@
-"""Groups of linked rows: within one task, and over a whole table of links.
+"""Groups of linked rows within one task, and joins that no hot key can overload.
 
 Also cuts large groups of rows into tiles, so that every pair of a group meets in some
 task though no task holds more than a bounded number of its rows.
@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterbook.llm.common import stored
+from counterbook.operators.identities import SLOTS
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -26,36 +26,15 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node of its component, for every node in the
-    links ``a`` - ``b`` (bigint) that is not itself a root.
+def with_facts(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Left join ``facts``, which has one row for each of its ``keys``, to ``rows``.
 
-    Alternates two steps until nothing changes: each node passes its smallest neighbour
-    to its larger ones, then to its smaller ones. The links left form stars, and their
-    number never grows. Minima are combined before the shuffle, so a node with very
-    many links is no burden."""
-    now = _stored_links(links)
-    while True:
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = _stored_links(large)
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                              F.col("least").alias("b"))
-        then = _stored_links(small)
-        if _digest(then) == _digest(now):
-            return then.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        now = then
-
-
-def _stored_links(links: DataFrame) -> DataFrame:
-    """Each link once, from the larger to the smaller node."""
-    return stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-
-
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    Rows are shuffled by their keys and a slot, which the hash of ``spread_by`` picks, and
+    the facts go to those slots only that have rows. So a key that a large part of all rows
+    share, or that they lack, fills no single task."""
+    rows = rows.withColumn("_slot", F.pmod(F.xxhash64(spread_by), F.lit(SLOTS)))
+    known = rows.select(*keys, "_slot").distinct().join(facts, keys)
+    return rows.join(known, [*keys, "_slot"], "left").drop("_slot")
 
 
 def tiles(rows: DataFrame, keys: list[str], rows_each: int, order: str) -> DataFrame:
@@ -75,5 +54,3 @@ def tiles(rows: DataFrame, keys: list[str], rows_each: int, order: str) -> DataF
     return (cut.withColumn("spot", F.explode(spots))
             .withColumn("asks", F.col("spot.i") == mine).withColumn("answers", F.col("spot.j") == mine)
             .withColumns({"i": F.col("spot.i"), "j": F.col("spot.j")}).drop("spot", "slices", "slice"))
-
-

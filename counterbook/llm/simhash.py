@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterbook.llm.common import map_batches, partitions_for, ranges, row_count, stored, texts
-from counterbook.llm.links import components, local_roots, tiles
+from counterbook.llm.links import local_roots, tiles, with_facts
+from counterbook.operators.identities import linked_groups, with_group_value
 
 BITS, FANOUT = 64, 16
 
@@ -143,9 +144,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     fingerprint 0 and so form one group. A null ``doc_id`` is never a group's smallest
     unless nothing else is in it."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    roots = components(linked_fingerprints(prints, max_bits))
+    roots = linked_groups(linked_fingerprints(prints, max_bits))
     labelled = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(roots, F.col("fp") == F.col("node"), "left")
     labelled = stored(labelled.select("fp", "least", F.coalesce("root", "fp").alias("root")), "components")
-    smallest = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = labelled.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = with_group_value(labelled, "root", "fp", "component_id", F.min, F.col("least")).select("fp", "component_id")
+    return with_facts(prints, groups, ["fp"], "doc_id").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterbook.llm.common import stored
+from counterbook.llm.links import with_facts
 
 Rule = tuple[str, str, str]  # verdict, host, path
 
@@ -96,6 +97,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     fulfilled = (kinds.withColumn("key", F.explode("tokens")).join(mined, "key")
                  .where(F.size(F.array_except("wanted", "tokens")) == 0))
     best = fulfilled.groupBy("tokens").agg(F.max_by("mined", F.struct("confidence", "support", F.size("wanted"), "wanted", "mined")).alias("mined"))
-    return (parts.join(best, "tokens", "left")
+    return (with_facts(parts, best, ["tokens"], "page_id")
             .select("page_id", "host", "path", F.col("hit.rule").alias("rule"),
                     F.coalesce("hit.verdict", "mined", F.lit(default)).alias("verdict")))

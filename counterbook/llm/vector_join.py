@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterbook.llm.common import map_batches, partitions_for, row_count, stored
-from counterbook.llm.links import components, local_roots, tiles
+from counterbook.llm.links import local_roots, tiles, with_facts
+from counterbook.operators.identities import linked_groups, with_group_value
 
 _SLACK = 1e-6  # widens the distances that rule cells out, far beyond rounding errors
 
@@ -117,14 +118,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> Data
                       .agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
                       .withColumn("rep", F.monotonically_increasing_id()), "vectors")
     cells = stored(linked_vectors(distinct, min_cosine), "vector-links")
-    roots = components(cells.select(F.col("rep").alias("a"), F.col("root").alias("b")))
+    roots = linked_groups(cells.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     counts = cells.groupBy("rep").agg(F.sum("n_links").alias("found"))
     labelled = stored(distinct.select("label", "key", "least", "rep").join(counts, "rep")
                       .join(roots, F.col("rep") == F.col("node"), "left")
                       .select("label", "key", "least", "found", F.coalesce("root", "rep").alias("root")), "components")
-    smallest = labelled.groupBy("root").agg(F.min("least").alias("smallest"))
-    groups = labelled.join(smallest, "root").select("label", "key", "found", "smallest")
-    return (rows.select("vec_id", "label", "key").join(groups, ["label", "key"], "left")
+    groups = (with_group_value(labelled, "root", "key", "smallest", F.min, F.col("least"))
+              .select("label", "key", "found", "smallest"))
+    return (with_facts(rows.select("vec_id", "label", "key"), groups, ["label", "key"], "vec_id")
             .select("vec_id", F.coalesce(F.col("found") - 1, F.lit(0)).alias("n_links"),  # a vector finds itself too
                     F.coalesce("smallest", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
