@@ -84,13 +84,18 @@ class Lexicon(dict):
     def __init__(self, words: Mapping[str, str], stems: Mapping[str, str] | None = None):
         super().__init__(words)
         self.stems = dict(stems or {})
-        self.room = len(self) + 200_000  # how many words are remembered
+        self.starts = {stem[:STEM[0]] for stem in self.stems}  # rules most words out at once
 
     def __missing__(self, word: str) -> str | None:
-        kind = next((self.stems[word[:n]] for n in STEM if word[:n] in self.stems), None) if self.stems else None
-        if len(self) < self.room:
-            self[word] = kind
-        return kind
+        if word[:STEM[0]] in self.starts:
+            return next((self.stems[word[:n]] for n in STEM if word[:n] in self.stems), None)
+        return None
+
+    def read(self, tokens: Sequence[str]) -> list[str | None]:
+        """The class of each token; stems are looked up once for each different word."""
+        starts, n = self.starts, STEM[0]
+        inflected = {w: self[w] for w in set(tokens) if w[:n] in starts} if starts else {}
+        return list(map({**self, **inflected}.get if inflected else self.get, tokens))
 
 
 STEM = range(5, 9)  # letters in a stem
@@ -105,7 +110,7 @@ class ToxicGrammar:
     def features(self, text: str) -> np.ndarray:
         """How often each pattern occurs, on a logarithmic scale on which once is 1."""
         tokens = _TOKENS.findall(text.lower())
-        kinds = list(map(self.classes.__getitem__, tokens))
+        kinds = self.classes.read(tokens)
         counts = np.zeros(len(PATTERNS))
         done = 0
         for at in (i for i, k in enumerate(kinds) if k == "insult" or k == "threat"):
