@@ -33,6 +33,7 @@ from counterbook.llm.suffix_array import suffix_array
 
 GRAM = 16
 _SLICE = 1 << 15  # places hashed at a time, so that they stay in the processor's cache
+_SHARES = 8  # sorts that a part of the cluster does one after the other for each set of messages
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -145,8 +146,9 @@ def _part(anchor: np.ndarray, parts: int) -> np.ndarray:
     return ((anchor * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
 
 
-def first_owners(passages: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each string of ``length`` bytes in each passage, the least owner of an equal one."""
+def first_owners(passages: list[bytes], owners: np.ndarray, length: int) -> np.ndarray:
+    """For each string of ``length`` bytes in each passage, one passage after the other, the
+    least owner of an equal one."""
     sizes = np.fromiter(map(len, passages), np.int64, len(passages)) + 1
     data = np.frombuffer(b"\0".join([*passages, b"\0" * 8]), np.uint8)
     text = data[:sizes.sum()].astype(np.int32) + 2
@@ -157,7 +159,7 @@ def first_owners(passages: list[bytes], owners: np.ndarray, length: int) -> list
     owner[places] = np.repeat(owners, counts)
     wanted = np.zeros(len(text), bool)
     wanted[places] = True
-    order = suffix_array(text)
+    order = suffix_array(text, length)
     order = order[wanted[order]]
     words = _words(data)
     a, b = order[:-1], order[1:]
@@ -169,7 +171,24 @@ def first_owners(passages: list[bytes], owners: np.ndarray, length: int) -> list
     first = np.flatnonzero(new)
     least = np.empty(len(text), np.int64)
     least[order] = np.repeat(np.minimum.reduceat(owner[order], first), np.diff(np.append(first, len(order))))
-    return np.split(least[places], np.cumsum(counts)[:-1])
+    return least[places]
+
+
+def settled(passages: list[bytes], keys: np.ndarray, owners: np.ndarray, length: int, share_bytes: int) -> np.ndarray:
+    """What ``first_owners`` finds in distinct passages, of which only those with the same key
+    can share a string. They are sorted in shares of about ``share_bytes``; a passage that is
+    alone under its key has nothing to be sorted with."""
+    counts = np.fromiter(map(len, passages), np.int64, len(passages)) - length + 1
+    begin = np.cumsum(counts) - counts
+    first = np.repeat(owners, counts)
+    _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(times[which] > 1)
+    shares = partitions_for(int((counts[met] + length).sum()), share_bytes)
+    order = met[np.argsort(which[met] % shares, kind="stable")]
+    for some in np.split(order, np.searchsorted(which[order] % shares, np.arange(1, shares))):
+        if len(some):
+            first[ranges(begin[some], counts[some])] = first_owners([passages[i] for i in some.tolist()], owners[some], length)
+    return first
 
 
 def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 << 20, part_bytes: int = 1 << 20,
@@ -231,25 +250,30 @@ def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 <<
         for row in (r for b in batches for r in b.to_pylist()):
             *_, found, owner = Bundle(row["documents"], length).passages(*_repeated(row["repeated"]))
             keys = list(found)
-            part = _part(np.array([k[0] for k in keys], np.uint64), parts)
+            key = np.array([k[0] for k in keys], np.uint64)
+            part, short = _part(key, parts), key.astype(np.uint32)
 
             def message(at: np.ndarray) -> bytes:
                 some = [keys[i][1] for i in at.tolist()]
-                return _pack(owner[at], np.array([len(p) for p in some], np.int64), np.frombuffer(b"".join(some), np.uint8))
+                return _pack(short[at], owner[at], np.array([len(p) for p in some], np.int64), np.frombuffer(b"".join(some), np.uint8))
             yield from _messages(row["bundle"], part, message, parts)
 
     def settle(part: pd.DataFrame) -> pd.DataFrame:
         known: dict[bytes, int] = {}
-        each, owners = [], []
+        each, keys, owners = [], [], []
         for blob in part["blob"]:
-            owner, sizes, data = _unpack(blob, np.int64, np.int64, np.uint8)
+            key, owner, sizes, data = _unpack(blob, np.uint32, np.int64, np.int64, np.uint8)
             raw, ends = data.tobytes(), np.cumsum(sizes)
             each.append(np.array([known.setdefault(raw[e - n:e], len(known)) for e, n in zip(ends.tolist(), sizes.tolist())], np.int64))
+            keys.append(key)
             owners.append(owner)
-        least = np.full(len(known), np.iinfo(np.int64).max)
-        np.minimum.at(least, np.concatenate(each), np.concatenate(owners))
-        first = first_owners(list(known), least, length)
-        return pd.DataFrame({"bundle": part["bundle"], "part": part["part"], "blob": [_pack(np.concatenate([first[i] for i in some])) for some in each]})
+        every, least, key = np.concatenate(each), np.full(len(known), np.iinfo(np.int64).max), np.empty(len(known), np.uint32)
+        np.minimum.at(least, every, np.concatenate(owners))
+        key[every] = np.concatenate(keys)
+        first = settled(list(known), key, least, length, part_bytes)
+        counts = np.fromiter(map(len, known), np.int64, len(known)) - length + 1
+        begin = np.cumsum(counts) - counts
+        return pd.DataFrame({"bundle": part["bundle"], "part": part["part"], "blob": [_pack(first[ranges(begin[i], counts[i])]) for i in each]})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
@@ -260,7 +284,7 @@ def without_repeats(docs: DataFrame, length: int = 50, bundle_bytes: int = 4 <<
     report_parts = partitions_for(2 * size, 16 << 20)
     reports = bundles.mapInArrow(report, "bundle bigint, part bigint, blob binary")
     repeated = stored(reports.groupBy("part").applyInPandas(repeats, "bundle bigint, blob binary, size bigint").where("size > 0"), "anchors")
-    parts = partitions_for(repeated.agg(F.sum("size")).first()[0] or 0, part_bytes)
+    parts = partitions_for(repeated.agg(F.sum("size")).first()[0] or 0, _SHARES * part_bytes)
     told = bundles.join(repeated.groupBy("bundle").agg(F.collect_list("blob").alias("repeated")), "bundle", "left")
     sent = told.where("repeated is not null").mapInArrow(send, "bundle bigint, part bigint, blob binary")
     answers = stored(sent.groupBy("part").applyInPandas(settle, "bundle bigint, part bigint, blob binary"), "passages")
@@ -276,11 +300,13 @@ def _repeated(blobs: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _messages(bundle: int, part: np.ndarray, message, parts: int) -> Iterator[pa.RecordBatch]:
-    """One message for each part that the bundle has something for."""
+    """One message for each part that the bundle has something for, many to a batch."""
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    for p in np.flatnonzero(np.diff(cuts)).tolist():
-        yield pa.RecordBatch.from_pydict({"bundle": [bundle], "part": [p], "blob": [message(order[cuts[p]:cuts[p + 1]])]})
+    wanted = np.flatnonzero(np.diff(cuts)).tolist()
+    for i in range(0, len(wanted), 1000):
+        some = wanted[i:i + 1000]
+        yield pa.RecordBatch.from_pydict({"bundle": [bundle] * len(some), "part": some, "blob": [message(order[cuts[p]:cuts[p + 1]]) for p in some]})
 
 
 def _cut(bundle: Bundle, repeated: tuple[np.ndarray, np.ndarray], answers: list[dict], parts: int, as_text: bool) -> Iterator[pa.RecordBatch]:

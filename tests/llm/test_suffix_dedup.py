@@ -18,6 +18,18 @@ def test_suffix_array():
             assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
+def test_suffixes_in_order_of_their_beginnings():
+    rng = np.random.default_rng(3)
+    for n in [*range(12), 50, 301, 302, 303]:
+        for letters in (1, 2, 5):
+            text = rng.integers(1, letters + 1, n)
+            text[n // 2:n // 2 + n // 4] = text[:n // 4]
+            for depth in (1, 3, 4, 10, 50):
+                order = suffix_array(text, depth).tolist()
+                begins = [text[i:i + depth].tolist() for i in order]
+                assert sorted(order) == list(range(n)) and begins == sorted(begins)
+
+
 def plain(rows, length):
     least = {}
     data = [((-(1 << 63) if i is None else i), i, (t or "").encode()) for i, t in rows]
@@ -73,3 +85,15 @@ def test_a_phrase_in_ever_new_contexts_is_spread(spark, monkeypatch):
     for r in written["passages"].collect():
         strings[r.part] = strings.get(r.part, 0) + len(suffix_dedup._unpack(r.blob, np.int64)[0])
     assert max(strings.values()) < 0.1 * sum(strings.values())
+
+
+def test_messages_are_few(spark, monkeypatch):
+    rng = random.Random(6)  # made-up letters; every text comes twice
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=2000))) for i in range(100)]
+    rows += [(100 + i, text) for i, text in rows]
+    written, stored = {}, suffix_dedup.stored
+    monkeypatch.setattr(suffix_dedup, "stored", lambda df, job: written.setdefault(job, stored(df, job)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sum(r.n_bytes - len(r.kept) for r in without_repeats(docs, bundle_bytes=10_000, part_bytes=10_000).collect()) == 200_000
+    bundles, shares = written["bundles"].count(), written["anchors"].agg({"size": "sum"}).first()[0] / 10_000
+    assert written["passages"].count() < bundles * shares / 4
