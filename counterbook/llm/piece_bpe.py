@@ -153,7 +153,7 @@ def piece_model(path: str) -> tuple[PieceModel, WordTable]:
     """The worker's model of a file, with the table of words it has encoded."""
     if path not in _models:
         model = PieceModel(path)
-        _models[path] = model, WordTable(lambda words: map(model.encode_word, words))
+        _models[path] = model, WordTable(lambda words: map(model.encode_word, words), max_bytes=60_000_000)
     return _models[path]
 
 

@@ -11,42 +11,45 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from sys import getsizeof
 
 import numpy as np
 
 from counterbook.llm.common import ranges
 
+_ENTRY = 150  # bytes that a word takes besides its characters: its place in the table, row number and ids
+
 
 class WordTable(dict):
     """Maps a word (text or bytes) to its row in a growing table of ids.
 
     ``encode`` turns a list of new words into their id lists. The table starts anew
-    once it holds ``max_chars`` characters, which bounds its memory; results do not
-    depend on what it holds.
+    once its words take ``max_bytes``, which bounds its memory; results do not depend on
+    what it holds.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_chars: int = 16_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int = 100_000_000):
         super().__init__()
-        self._encode, self._max_chars = encode, max_chars
+        self._encode, self._max_bytes = encode, max_bytes
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
         self._new: list[str] = []
-        self._chars = 0
+        self._bytes = 0
         self._ids, self._starts = array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         self._new.append(word)
-        self._chars += len(word)
+        self._bytes += getsizeof(word) + _ENTRY
         return row
 
     def ids(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text.
 
         A text is given as its words."""
-        if self._chars > self._max_chars:
+        if self._bytes > self._max_bytes:
             self._reset()
         rows = [np.fromiter(map(self.__getitem__, words), np.int64) for words in texts]
         for ids in self._encode(self._new) if self._new else ():
